@@ -126,11 +126,11 @@ def head_tail_trend(
         F.col(value_col).cast("double").alias("v"),
         F.row_number().over(asc).alias("rn_asc"),
         F.row_number().over(desc).alias("rn_desc"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"),
     )
-    n = F.count(F.lit(1))
-    w = F.least(n, F.lit(width)) if shrink_width else F.lit(width)
+    w = F.least(F.col("n"), F.lit(width)) if shrink_width else F.lit(width)
     agg = numbered.agg(
-        n.alias("months"),
+        F.count(F.lit(1)).alias("months"),
         F.avg(F.when(F.col("rn_asc") <= w, F.col("v"))).alias("old"),
         F.avg(F.when(F.col("rn_desc") <= w, F.col("v"))).alias("recent"),
     )

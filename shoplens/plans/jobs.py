@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import fact as fact_ops
-from shoplens.operators import kpis, sales
+from shoplens.operators import catalog, churn, customers, kpis, sales, trends
 from shoplens.sources.raw import read_raw_tables
 
 
@@ -137,3 +137,218 @@ def loss_and_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per distinct order, per purchase month."""
     return sales.monthly_order_value(load_fact(spark, data_dir))
+
+
+def top_categories_by_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k categories with the most sales-table rows."""
+    return catalog.top_categories_by_volume(load_fact(spark, data_dir), k)
+
+
+def top_categories_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k categories with the highest gross revenue."""
+    return catalog.top_categories_by_revenue(load_fact(spark, data_dir), k)
+
+
+def category_profit(spark: SparkSession, data_dir: str, margin: float = 0.3, k: int = 10) -> DataFrame:
+    """Top categories by estimated profit at a fixed margin."""
+    return catalog.category_profit(load_fact(spark, data_dir), margin, k)
+
+
+def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category sales, rating, delivery, cancellation and payment measures."""
+    return catalog.category_metrics(load_fact(spark, data_dir))
+
+
+def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted score of min-max scaled category measures."""
+    return catalog.category_scorecard(load_fact(spark, data_dir))
+
+
+def best_worst_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The best and worst categories by scorecard score."""
+    return catalog.best_worst_categories(load_fact(spark, data_dir), k)
+
+
+def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product revenue, mean price, sales, rating and cancel rate."""
+    return catalog.product_metrics(load_fact(spark, data_dir))
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Top products by weighted revenue, sales, rating and non-cancellation."""
+    return catalog.top_products(load_fact(spark, data_dir), k)
+
+
+def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium and popular product segments against market means."""
+    return catalog.product_segments(load_fact(spark, data_dir))
+
+
+def popular_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top categories by volume, then by revenue not yet listed."""
+    return catalog.popular_categories(load_fact(spark, data_dir), k)
+
+
+def top_category_months(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Monthly category sales of the top categories by volume."""
+    return catalog.top_category_months(load_fact(spark, data_dir), k)
+
+
+def category_selection_summary(spark: SparkSession, data_dir: str, categories="all") -> DataFrame:
+    """Revenue, orders and revenue per order of chosen categories."""
+    return catalog.category_selection_summary(load_fact(spark, data_dir), categories)
+
+
+def category_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rate per category, highest first."""
+    return catalog.category_cancellation(load_fact(spark, data_dir))
+
+
+def category_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category price quartiles, whiskers and outliers."""
+    return catalog.category_price_distribution(load_fact(spark, data_dir))
+
+
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories and customer states for filter lists."""
+    return catalog.distinct_values(load_fact(spark, data_dir))
+
+
+def filtered_preview(spark: SparkSession, data_dir: str, category="all", start=None, end=None, n: int = 5) -> DataFrame:
+    """First rows after a category and purchase-date filter."""
+    return catalog.filtered_preview(load_fact(spark, data_dir), category, start, end, n)
+
+
+def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing mean of daily gross revenue."""
+    return trends.revenue_moving_average(load_fact(spark, data_dir))
+
+
+def category_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month trailing mean of monthly rows per category."""
+    return trends.category_moving_average(load_fact(spark, data_dir))
+
+
+def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue growth from first to last month and the best month."""
+    return trends.revenue_growth(load_fact(spark, data_dir))
+
+
+def satisfaction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether monthly mean review scores improve or worsen."""
+    return trends.satisfaction_trend(load_fact(spark, data_dir))
+
+
+def cancellation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the monthly cancellation rate rises or falls."""
+    return trends.cancellation_trend(load_fact(spark, data_dir))
+
+
+def delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether monthly mean delivery days rise or improve."""
+    return trends.delivery_trend(load_fact(spark, data_dir))
+
+
+def category_growth(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Row growth from first to last month of the top categories."""
+    return trends.category_growth(load_fact(spark, data_dir), k)
+
+
+def new_customers_by_month(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Customers per month of their first purchase."""
+    return customers.new_customers_by_month(load_fact(spark, data_dir), start, end)
+
+
+def returning_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with more than one row in a month, per month."""
+    return customers.returning_customers_by_month(load_fact(spark, data_dir))
+
+
+def repurchase_rate(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Share of customers with two or more orders."""
+    return customers.repurchase_rate(load_fact(spark, data_dir), start, end)
+
+
+def time_to_second_purchase(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Mean days between first and second orders."""
+    return customers.time_to_second_purchase(load_fact(spark, data_dir), start, end)
+
+
+def unit_economics(spark: SparkSession, data_dir: str, spend: float = 50000.0, start=None, end=None) -> DataFrame:
+    """CAC, LTV, their ratio and status for a marketing spend."""
+    return customers.unit_economics(load_fact(spark, data_dir), spend, start, end)
+
+
+def monthly_ltv_cac(spark: SparkSession, data_dir: str, spend: float = 50000.0) -> DataFrame:
+    """Monthly revenue per customer, acquisition cost and ratio."""
+    return customers.monthly_ltv_cac(load_fact(spark, data_dir), spend)
+
+
+def ltv_cac_trend(spark: SparkSession, data_dir: str, spend: float = 50000.0) -> DataFrame:
+    """Direction of the monthly LTV/CAC ratio."""
+    return customers.ltv_cac_trend(load_fact(spark, data_dir), spend)
+
+
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order funnel with stage conversion and health."""
+    return customers.order_funnel(load_fact(spark, data_dir))
+
+
+def acquisition_retention_kpis(spark: SparkSession, data_dir: str, spend: float = 50000.0, start=None, end=None) -> DataFrame:
+    """Acquisition and retention headline measures."""
+    return customers.acquisition_retention_kpis(load_fact(spark, data_dir), spend, start, end)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of each first-purchase cohort active in later months."""
+    return customers.cohort_retention(load_fact(spark, data_dir))
+
+
+def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean retention at 1, 3 and 6 months, best and worst cohorts."""
+    return customers.cohort_summary(load_fact(spark, data_dir))
+
+
+def churn_labels(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Churn label per customer active by the cutoff."""
+    return churn.churn_labels(load_fact(spark, data_dir), cutoff)
+
+
+def churn_features(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Per-customer behaviour features up to the cutoff."""
+    return churn.churn_features(load_fact(spark, data_dir), cutoff)
+
+
+def churn_dataset(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Imputed training table of features and labels."""
+    return churn.churn_dataset(load_fact(spark, data_dir), cutoff)
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """NULL counts per column of the churn table before imputation."""
+    return churn.missing_value_profile(load_fact(spark, data_dir), cutoff)
+
+
+def churn_class_balance(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Customers per churn class and the churn rate."""
+    return churn.churn_class_balance(load_fact(spark, data_dir), cutoff)
+
+
+def churn_correlations(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Correlation of each churn-table column with the label."""
+    return churn.churn_correlations(load_fact(spark, data_dir), cutoff)
+
+
+def monthly_churn(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Churners per month of their last purchase over customers."""
+    return churn.monthly_churn(load_fact(spark, data_dir), cutoff)
+
+
+def churn_trend(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Direction of the monthly churn rate."""
+    return churn.churn_trend(load_fact(spark, data_dir), cutoff)
+
+
+def churn_summary(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Churn rate and band, churners' span and past net revenue."""
+    return churn.churn_summary(load_fact(spark, data_dir), cutoff)
