@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import fact as fact_ops
-from shoplens.operators import catalog, churn, customers, kpis, sales, trends
+from shoplens.operators import catalog, churn, customers, forecast, kpis, sales, trends
 from shoplens.sources.raw import read_raw_tables
 
 
@@ -352,3 +352,33 @@ def churn_trend(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF)
 def churn_summary(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
     """Churn rate and band, churners' span and past net revenue."""
     return churn.churn_summary(load_fact(spark, data_dir), cutoff)
+
+
+def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday revenue factors relative to the mean weekday."""
+    return forecast.weekday_seasonality(load_fact(spark, data_dir))
+
+
+def revenue_slope(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    """Least-squares slope of the last n observed daily revenues."""
+    return forecast.revenue_slope(load_fact(spark, data_dir), n)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Daily revenue forecast with a 95% band."""
+    return forecast.revenue_forecast(load_fact(spark, data_dir), horizon)
+
+
+def forecast_summary(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Forecast total, change against the last 30 days, peak day."""
+    return forecast.forecast_summary(load_fact(spark, data_dir), horizon)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str, k: int = 5, horizon: int = 3) -> DataFrame:
+    """Three-month demand forecast for the top categories."""
+    return forecast.category_demand_forecast(load_fact(spark, data_dir), k, horizon)
+
+
+def stock_recommendations(spark: SparkSession, data_dir: str, lead: int = 15, safety: int = 7) -> DataFrame:
+    """Stock advice per qualifying category."""
+    return forecast.stock_recommendations(load_fact(spark, data_dir), lead, safety)
