@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import fact as fact_ops
-from shoplens.operators import catalog, churn, customers, forecast, kpis, sales, trends
+from shoplens.operators import catalog, churn, customers, forecast, kpis, reviews, sales, trends
 from shoplens.sources.raw import read_raw_tables
 
 
@@ -382,3 +382,38 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, k: int = 5, hor
 def stock_recommendations(spark: SparkSession, data_dir: str, lead: int = 15, safety: int = 7) -> DataFrame:
     """Stock advice per qualifying category."""
     return forecast.stock_recommendations(load_fact(spark, data_dir), lead, safety)
+
+
+def sentiment_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows with a review comment, tagged positive, neutral or negative."""
+    return reviews.sentiment_buckets(load_fact(spark, data_dir))
+
+
+def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned review token lists per bucketed row."""
+    return reviews.review_tokens(load_fact(spark, data_dir))
+
+
+def top_review_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Most frequent cleaned words per sentiment bucket."""
+    return reviews.top_review_words(load_fact(spark, data_dir), k)
+
+
+def review_term_weights(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Word-cloud weights of the top tokens per bucket."""
+    return reviews.review_term_weights(load_fact(spark, data_dir), k)
+
+
+def review_term_matrix(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """Document-term counts over the most frequent terms."""
+    return reviews.review_term_matrix(load_fact(spark, data_dir), size)
+
+
+def review_phrase_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aspect phrase mentions per sentiment bucket."""
+    return reviews.review_phrase_mentions(load_fact(spark, data_dir))
+
+
+def review_text_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean message length and share per bucket."""
+    return reviews.review_text_metrics(load_fact(spark, data_dir))
