@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import fact as fact_ops
-from shoplens.operators import catalog, churn, customers, forecast, kpis, reviews, sales, trends
+from pyspark.sql import functions as F
+
+from shoplens.operators import catalog, churn, customers, forecast, kpis, models, reviews, sales, sampling, trends
+from shoplens.operators import metrics as churn_metrics
+from shoplens.session import checkpoint_dir
 from shoplens.sources.raw import read_raw_tables
 
 
@@ -417,3 +421,147 @@ def review_phrase_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_text_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean message length and share per bucket."""
     return reviews.review_text_metrics(load_fact(spark, data_dir))
+
+
+def _dataset(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """The churn training table, checkpointed: model jobs read it many times."""
+    checkpoint_dir(spark)
+    return churn.churn_dataset(load_fact(spark, data_dir), cutoff).checkpoint()
+
+
+def _standardized_train(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    split = sampling.stratified_split(_dataset(spark, data_dir), test_size, seed)
+    std = sampling.standardized_features(split)
+    return std.filter(F.col("split") == "train").drop("split")
+
+
+def churn_train_test_split(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    """Stratified, seeded split of the churn table into training and test customers."""
+    split = sampling.stratified_split(_dataset(spark, data_dir), test_size, seed)
+    return split.select("customer_unique_id", "churn", "split")
+
+
+def standardized_features(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    """Churn features z-scored with training means and population deviations."""
+    return sampling.standardized_features(sampling.stratified_split(_dataset(spark, data_dir), test_size, seed))
+
+
+def smote_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Standardised training rows plus synthetic minority rows until classes balance."""
+    return sampling.smote(_standardized_train(spark, data_dir), k=k, seed=seed)
+
+
+def undersample_majority(spark: SparkSession, data_dir: str, seed: int = 42, method: str = "undersample") -> DataFrame:
+    """Standardised training rows with the majority class cut to the minority size."""
+    rows = sampling.undersample(_standardized_train(spark, data_dir), seed=seed, method=method)
+    return rows.select("customer_unique_id", "churn", *churn.FEATURES)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights of the training rows."""
+    split = sampling.stratified_split(_dataset(spark, data_dir))
+    return sampling.class_weights(split.filter(F.col("split") == "train"))
+
+
+def _run(spark: SparkSession, data_dir: str, model_type: str = "random_forest", **kw) -> models.TrainingRun:
+    class_weight = kw.pop("class_weight", None if model_type == "boosted_trees" else "balanced")
+    return models.train_churn_model(_dataset(spark, data_dir), model_type, class_weight=class_weight, **kw)
+
+
+def churn_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 100-tree forest (balanced weights, SMOTE) and score the test customers."""
+    return _run(spark, data_dir, "random_forest").test_scored
+
+
+def churn_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit 100 rounds of gradient-boosted trees (log loss) and score the test customers."""
+    return _run(spark, data_dir, "boosted_trees").test_scored
+
+
+def churn_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit L2 logistic regression (C = 1, balanced weights) and score the test customers."""
+    return _run(spark, data_dir, "logistic").test_scored
+
+
+def churn_cross_validation(spark: SparkSession, data_dir: str, model_type: str = "random_forest", folds: int = 5) -> DataFrame:
+    """Stratified k-fold cross-validation of a churn model, then a refit."""
+    class_weight = None if model_type == "boosted_trees" else "balanced"
+    return models.cross_validate(_dataset(spark, data_dir), model_type, "smote", class_weight, folds)
+
+
+def churn_grid_search(spark: SparkSession, data_dir: str, model_type: str = "logistic", folds: int = 5) -> DataFrame:
+    """Hyper-parameters with the best cross-validated macro F1 over a fixed grid."""
+    return models.grid_search(_dataset(spark, data_dir), model_type, folds=folds)
+
+
+def churn_feature_importance(spark: SparkSession, data_dir: str, model_type: str = "random_forest") -> DataFrame:
+    """Feature importances of a fitted tree model, descending."""
+    return models.feature_importance(spark, _run(spark, data_dir, model_type).classifier)
+
+
+def churn_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                       model_type: str = "random_forest", rebalance_method: str = "smote") -> DataFrame:
+    """Train end to end, save the model and return the run report."""
+    dataset = _dataset(spark, data_dir)
+    run = models.train_churn_model(dataset, model_type, rebalance_method,
+                                   None if model_type == "boosted_trees" else "balanced")
+    path = models.save_model(run.model, model_dir or models.model_folder(spark))
+    saved = spark.createDataFrame([("artifact", "model_path", path)], "section string, name string, value string")
+    return models.run_report(spark, run, dataset).unionByName(saved)
+
+
+def churn_run_report(spark: SparkSession, data_dir: str, model_type: str = "random_forest") -> DataFrame:
+    """(section, name, value) report of a training run."""
+    dataset = _dataset(spark, data_dir)
+    run = models.train_churn_model(dataset, model_type, "smote", None if model_type == "boosted_trees" else "balanced")
+    return models.run_report(spark, run, dataset)
+
+
+def churn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                  cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Score every customer active by the cutoff with a saved model.
+
+    With no ``model_dir`` a model is trained and saved first; with one, the
+    model stored there is loaded and a missing model fails clearly.
+    """
+    dataset = churn.churn_dataset(load_fact(spark, data_dir), cutoff)
+    if model_dir is None:
+        model_dir = models.save_model(models.train_churn_model(dataset).model, models.model_folder(spark))
+    model = models.require_model(model_dir)
+    return models.score(model, dataset).select("customer_unique_id", "probability", "prediction", "risk", "churn")
+
+
+def churn_model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of one model in memory and after a save and load round trip."""
+    dataset = _dataset(spark, data_dir)
+    run = models.train_churn_model(dataset)
+    path = models.save_model(run.model, models.model_folder(spark))
+    loaded = models.require_model(path)
+    mem = models.score(run.model, dataset).select("customer_unique_id", F.col("probability").alias("probability_in_memory"))
+    disk = models.score(loaded, dataset).select("customer_unique_id", F.col("probability").alias("probability_loaded"))
+    return mem.join(disk, "customer_unique_id")
+
+
+def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test customers by actual and predicted churn class."""
+    return churn_metrics.confusion_matrix(_run(spark, data_dir).test_scored)
+
+
+def churn_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with averages and accuracy."""
+    return churn_metrics.classification_metrics(_run(spark, data_dir).test_scored)
+
+
+def churn_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of test churn scores."""
+    return churn_metrics.roc_auc(_run(spark, data_dir).test_scored)
+
+
+def churn_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at each distinct test score."""
+    return churn_metrics.precision_recall_curve(_run(spark, data_dir).test_scored)
+
+
+def churn_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of test churn scores as a step sum."""
+    return churn_metrics.average_precision(_run(spark, data_dir).test_scored)
