@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import fact as fact_ops
 from pyspark.sql import functions as F
 
-from shoplens.operators import catalog, churn, customers, forecast, kpis, models, reviews, sales, sampling, trends
+from shoplens.operators import catalog, churn, customers, forecast, kpis, models, quality, reviews, sales, sampling, topics, trends
 from shoplens.operators import metrics as churn_metrics
 from shoplens.session import checkpoint_dir
 from shoplens.sources.raw import read_raw_tables
@@ -565,3 +565,23 @@ def churn_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFram
 def churn_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision of test churn scores as a step sum."""
     return churn_metrics.average_precision(_run(spark, data_dir).test_scored)
+
+
+def review_topics_lda(spark: SparkSession, data_dir: str, k: int = 3, words: int = 10) -> DataFrame:
+    """Three LDA topics per sentiment bucket with ten top words each."""
+    return topics.review_topics_lda(load_fact(spark, data_dir), k, words)
+
+
+def review_topics_nmf(spark: SparkSession, data_dir: str, k: int = 3, words: int = 10, max_iter: int = 200) -> DataFrame:
+    """Three NMF topics per sentiment bucket with ten top words each."""
+    return topics.review_topics_nmf(load_fact(spark, data_dir), k, words, max_iter)
+
+
+def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation report of the raw feeds: rows, repeats, NULL keys, dangling references, late orders."""
+    return quality.ingest_quality_report(read_raw_tables(spark, data_dir))
+
+
+def simulated_order_flags(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded per-row cancelled, cart-abandoned and satisfaction flags over the sales table."""
+    return quality.simulated_order_flags(load_fact(spark, data_dir), seed)
