@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, churn, customers, forecast, kpis, models, quality, reviews, sales, sampling, topics, trends
 from shoplens.operators import metrics as churn_metrics
+from shoplens.plans import pages
 from shoplens.session import checkpoint_dir
 from shoplens.sources.raw import read_raw_tables
 
@@ -585,3 +586,23 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def simulated_order_flags(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Seeded per-row cancelled, cart-abandoned and satisfaction flags over the sales table."""
     return quality.simulated_order_flags(load_fact(spark, data_dir), seed)
+
+
+def dashboard_strategy_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strategy page: forecasts, stock advice, seasonality and category profit."""
+    return pages.strategy_page(load_fact(spark, data_dir))
+
+
+def dashboard_acquisition_page(spark: SparkSession, data_dir: str, spend: float = 50000.0) -> DataFrame:
+    """Acquisition page: customers, repurchase, unit economics, LTV/CAC and funnel."""
+    return pages.acquisition_page(load_fact(spark, data_dir), spend)
+
+
+def dashboard_products_page(spark: SparkSession, data_dir: str, categories="all") -> DataFrame:
+    """Products page: rankings, scorecard, price distribution, top products and segments."""
+    return pages.products_page(load_fact(spark, data_dir), categories)
+
+
+def review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review text job: buckets, word counts, weights, topics, phrases and text metrics."""
+    return pages.review_analysis(load_fact(spark, data_dir))

@@ -32,7 +32,7 @@ def build_session(app_name: str = "shoplens", master: str | None = None, extra:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **(extra or {})}
+    conf = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **RECOMMENDED_CONF, **(extra or {})}
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
