@@ -17,9 +17,6 @@ from shoplens.sources.raw import RawTables
 # Orders purchased at or after this instant are still open and are left out.
 DEFAULT_INGEST_CUTOFF = "2018-08-01 00:00:00"
 
-# Largest category translation table that is shipped whole to every task.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-
 FACT_COLUMNS = (
     "order_id",
     "customer_id",
@@ -80,9 +77,13 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def translate_categories(df: DataFrame, lookup: DataFrame, broadcast_max_rows=LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add ``product_category_name_english``; NULL when the name has no translation."""
-    lookup = sized_broadcast(lookup.dropDuplicates(), broadcast_max_rows)
+def translate_categories(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``product_category_name_english``; NULL when the name has no translation.
+
+    No broadcast hint: the planner broadcasts the lookup only when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+    otherwise plans a shuffle join.
+    """
     return df.join(lookup, "product_category_name", "left")
 
 
@@ -94,26 +95,39 @@ def cancellation_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def enriched_item_lines(raw: RawTables, broadcast_max_rows=LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+# Feeds whose rows are free of exact repeats by contract (a unique key, or
+# no row twice); the others may repeat rows and are deduplicated.
+REPEAT_FREE_FEEDS = ("shop_customers", "order_items", "products", "sellers", "category_names")
+
+
+def distinct_rows(df: DataFrame, name: str, repeat_free=REPEAT_FREE_FEEDS) -> DataFrame:
+    """Count exact repeated rows once.
+
+    Feeds listed in ``repeat_free`` are passed through, which saves a full
+    shuffle of the item lines; pass ``repeat_free=()`` to deduplicate all.
+    The deduplication hashes all columns, so even an order with very many
+    rows is spread over many tasks.
+    """
+    return df if name in repeat_free else df.dropDuplicates()
+
+
+def enriched_item_lines(raw: RawTables, repeat_free=REPEAT_FREE_FEEDS) -> DataFrame:
     """Item lines with their product, English category name and seller.
 
     The dimension joins happen at item grain, before the fan-out, so they
     touch each item line once. Spark picks broadcast or sort-merge from the
     table sizes; adaptive execution splits a hot product's partition.
     """
-    items = raw.order_items.dropDuplicates()
-    products = raw.products.dropDuplicates()
-    sellers = raw.sellers.dropDuplicates()
+    items = distinct_rows(raw.order_items, "order_items", repeat_free)
+    products = distinct_rows(raw.products, "products", repeat_free)
+    sellers = distinct_rows(raw.sellers, "sellers", repeat_free)
+    categories = distinct_rows(raw.category_names, "category_names", repeat_free)
     lines = items.join(products, "product_id", "left")
-    lines = translate_categories(lines, raw.category_names, broadcast_max_rows)
+    lines = translate_categories(lines, categories)
     return lines.join(sellers, "seller_id", "left")
 
 
-def build_sales_fact(
-    raw: RawTables,
-    before=DEFAULT_INGEST_CUTOFF,
-    broadcast_max_rows: int = LOOKUP_BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def build_sales_fact(raw: RawTables, before=DEFAULT_INGEST_CUTOFF, repeat_free=REPEAT_FREE_FEEDS) -> DataFrame:
     """Join the raw feeds into the sales table (lazy).
 
     Exact repeated rows of every feed count once. Orders purchased at or after
@@ -125,11 +139,11 @@ def build_sales_fact(
     orders = raw.shop_orders
     if before is not None:
         orders = ingest_cutoff(orders, before)
-    orders = orders.dropDuplicates()
-    customers = raw.shop_customers.dropDuplicates()
-    payments = raw.order_payments.dropDuplicates()
-    reviews = raw.order_reviews.dropDuplicates()
-    lines = enriched_item_lines(raw, broadcast_max_rows)
+    orders = distinct_rows(orders, "shop_orders", repeat_free)
+    customers = distinct_rows(raw.shop_customers, "shop_customers", repeat_free)
+    payments = distinct_rows(raw.order_payments, "order_payments", repeat_free)
+    reviews = distinct_rows(raw.order_reviews, "order_reviews", repeat_free)
+    lines = enriched_item_lines(raw, repeat_free)
 
     fact = (
         orders.join(customers, "customer_id", "left")

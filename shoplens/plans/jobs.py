@@ -16,7 +16,7 @@ from shoplens.operators import catalog, churn, customers, forecast, kpis, models
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
 from shoplens.session import checkpoint_dir
-from shoplens.sources.raw import read_raw_tables
+from shoplens.sources.raw import read_raw_tables, schema_violations
 
 
 def load_fact(spark: SparkSession, data_dir: str, before=fact_ops.DEFAULT_INGEST_CUTOFF) -> DataFrame:
@@ -606,3 +606,8 @@ def dashboard_products_page(spark: SparkSession, data_dir: str, categories="all"
 def review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review text job: buckets, word counts, weights, topics, phrases and text metrics."""
     return pages.review_analysis(load_fact(spark, data_dir))
+
+
+def raw_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw feed that break its fixed schema (a NULL in a required column)."""
+    return schema_violations(read_raw_tables(spark, data_dir))

@@ -112,3 +112,12 @@ def schema_violations(raw: RawTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of schema_violations over the raw tables.
+RAW_SCHEMA_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS rows, count(*) FILTER (WHERE "
+    + " OR ".join(f"{f.name} IS NULL" for f in schema.fields if not f.nullable)
+    + f") AS failing FROM {name}"
+    for name, schema in RAW_SCHEMAS.items()
+)

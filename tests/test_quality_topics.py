@@ -56,3 +56,11 @@ def test_lda_returns_ten_words_per_topic(spark):
     out = topics.topics_lda(_planted_docs(spark), k=2, words=3)
     got = out.groupBy("bucket", "topic").count().collect()
     assert len(got) == 2 and all(r["count"] == 3 for r in got)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_schema_violations_match_reference_sql(spark, request, which):
+    from shoplens.sources.raw import RAW_SCHEMA_VIOLATIONS_SQL
+
+    data_dir = request.getfixturevalue(which)
+    check(jobs.raw_schema_violations(spark, data_dir), data_dir, RAW_SCHEMA_VIOLATIONS_SQL)
