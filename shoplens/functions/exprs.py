@@ -158,3 +158,13 @@ def head_tail_trend(
         .withColumn("trend", trend)
         .select(F.col("months").cast("bigint"), "old", "recent", "change", "trend")
     )
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame, columns=None) -> DataFrame:
+    """Attach the values of a one-row aggregate to every row as scalar subqueries.
+
+    Spark evaluates each subquery once and merges subqueries over the same
+    plan, so this never pairs rows of two tables.
+    """
+    columns = list(columns) if columns is not None else one_row.columns
+    return df.withColumns({c: one_row.select(c).scalar() for c in columns})

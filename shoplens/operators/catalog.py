@@ -22,6 +22,7 @@ from shoplens.functions.exprs import (
     ratio_or_zero,
     top_k,
     ts_literal,
+    with_scalars,
 )
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.sales import category_monthly_sales
@@ -100,8 +101,8 @@ def category_scorecard(fact: DataFrame, weights: dict | None = None) -> DataFram
     """Weighted score of min-max scaled category measures, ranked.
 
     A measure whose range over categories is not positive scales to 0.5 for
-    every category; a NULL measure makes the score NULL. The min/max row is a
-    single-row aggregate joined to every category.
+    every category; a NULL measure makes the score NULL. The minima and
+    maxima are scalar subqueries over the per-category table.
     """
     weights = weights or SCORECARD_WEIGHTS
     metrics = category_metrics(fact)
@@ -109,7 +110,7 @@ def category_scorecard(fact: DataFrame, weights: dict | None = None) -> DataFram
         *[F.min(F.col(m).cast("double")).alias(f"_min_{m}") for m in weights],
         *[F.max(F.col(m).cast("double")).alias(f"_max_{m}") for m in weights],
     )
-    joined = metrics.crossJoin(F.broadcast(bounds))
+    joined = with_scalars(metrics, bounds)
     score = F.lit(0.0)
     for m, w in weights.items():
         lo, hi, x = F.col(f"_min_{m}"), F.col(f"_max_{m}"), F.col(m).cast("double")
@@ -161,7 +162,7 @@ def top_products(fact: DataFrame, k: int = 5) -> DataFrame:
         + F.lit(0.2) * F.col("avg_rating") / F.lit(5.0)
         + F.lit(0.1) * (F.lit(1.0) - F.col("cancel_rate"))
     )
-    scored = pm.crossJoin(F.broadcast(maxima)).withColumn("score", score).filter(F.col("score").isNotNull())
+    scored = with_scalars(pm, maxima).withColumn("score", score).filter(F.col("score").isNotNull())
     out = top_k(scored, k, [F.col("score").desc(), F.col("product_id").asc()])
     return out.select("rank", "product_id", CATEGORY, "score")
 
@@ -172,7 +173,7 @@ def product_segments(fact: DataFrame) -> DataFrame:
     means = pm.agg(
         F.avg("avg_price").alias("_mp"), F.avg("avg_rating").alias("_mr"), F.avg("total_sales").alias("_ms")
     )
-    tagged = pm.crossJoin(F.broadcast(means)).select(
+    tagged = with_scalars(pm, means).select(
         "avg_price",
         "avg_rating",
         F.col("total_sales").cast("double").alias("sales"),

@@ -20,6 +20,7 @@ from shoplens.functions.exprs import (
     month_of,
     ratio,
     ts_literal,
+    with_scalars,
 )
 from shoplens.operators.fact import SALES_FACT_SQL
 
@@ -100,7 +101,7 @@ def impute_features(table: DataFrame) -> DataFrame:
     """
     mean_cols = [f for f in FEATURES if f not in ZERO_FILLED]
     means = table.agg(*[F.avg(F.col(f).cast("double")).alias(f"_mean_{f}") for f in mean_cols])
-    joined = table.crossJoin(F.broadcast(means))
+    joined = with_scalars(table, means)
     out = []
     for c in table.columns:
         if c in ZERO_FILLED:

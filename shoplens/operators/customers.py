@@ -20,6 +20,7 @@ from shoplens.functions.exprs import (
     month_of,
     ratio,
     ratio_or_zero,
+    with_scalars,
 )
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.kpis import date_range_filter
@@ -159,7 +160,7 @@ def ltv_cac_trend(fact: DataFrame, spend: float = DEFAULT_SPEND) -> DataFrame:
     span = monthly.agg(
         (F.months_between(F.max("month"), F.min("month")).cast("bigint") + 1).alias("span_months")
     )
-    return trend.crossJoin(span).select("months", "span_months", "old", "recent", "change", "trend")
+    return with_scalars(trend, span).select("months", "span_months", "old", "recent", "change", "trend")
 
 
 FUNNEL_STAGES = (
@@ -219,7 +220,7 @@ def acquisition_retention_kpis(fact: DataFrame, spend: float = DEFAULT_SPEND, st
     econ = unit_economics(fact, spend, start, end)
     rep = repurchase_rate(fact, start, end).select("repurchase_rate")
     gap = time_to_second_purchase(fact, start, end).select(F.col("avg_days").alias("avg_days_to_second"))
-    return econ.crossJoin(rep).crossJoin(gap).select(
+    return with_scalars(with_scalars(econ, rep), gap).select(
         "new_customers", "repurchase_rate", "avg_days_to_second", "cac", "ltv", "ratio", "status"
     )
 
@@ -241,7 +242,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     last = activity.agg(F.max("month").alias("_last"))
-    spine = sizes.crossJoin(F.broadcast(last)).withColumn(
+    spine = with_scalars(sizes, last).withColumn(
         "offset",
         F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort").cast("int"))),
     )
@@ -266,7 +267,7 @@ def cohort_summary(fact: DataFrame) -> DataFrame:
         F.min_by("cohort", F.struct(-F.col("m"), F.col("cohort"))).alias("best_cohort"),
         F.min_by("cohort", F.struct(F.col("m"), F.col("cohort"))).alias("worst_cohort"),
     )
-    return at.crossJoin(ends)
+    return with_scalars(at, ends)
 
 
 # Reference SQL (DuckDB), appended to the sales table.

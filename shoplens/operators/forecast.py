@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CATEGORY, money_sum, ratio
+from shoplens.functions.exprs import CATEGORY, money_sum, ratio, with_scalars
 from shoplens.operators.catalog import top_categories_by_volume, top_category_months
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.sales import WEEKDAY_NAMES, category_monthly_sales, daily_revenue
@@ -81,7 +81,7 @@ def revenue_forecast(fact: DataFrame, horizon: int = 30, n_slope: int = 30) -> D
         F.count(F.lit(1)).alias("_days"),
     ).filter(F.col("_days") >= 7)
     slope = revenue_slope(fact, n_slope).select(F.col("slope").alias("_s"))
-    horizon_rows = summary.crossJoin(slope).select(
+    horizon_rows = with_scalars(summary, slope).select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
     ).withColumn("day", F.date_add(F.col("_last"), F.col("h")))
     factors = weekday_seasonality(fact).select("weekday_no", "factor")
@@ -111,7 +111,7 @@ def forecast_summary(fact: DataFrame, horizon: int = 30) -> DataFrame:
     last30 = _last_n_days(daily_revenue(fact), 30).agg(
         F.coalesce(F.sum(F.col("revenue").cast("double")), F.lit(0.0)).alias("last30")
     )
-    out = totals.crossJoin(last30).filter(F.col("_n") > 0)
+    out = with_scalars(totals, last30).filter(F.col("_n") > 0)
     change = F.when(
         F.col("last30") > 0, F.lit(100.0) * (F.col("forecast_total") - F.col("last30")) / F.col("last30")
     ).otherwise(0.0)
@@ -143,7 +143,7 @@ def category_demand_forecast(fact: DataFrame, k: int = 5, horizon: int = 3) -> D
         F.regr_slope(F.col("rows").cast("double"), (F.lit(3) - F.col("_rd")).cast("double")).alias("slope"),
     )
     latest = category_monthly_sales(fact).agg(F.max("month").alias("_m"))
-    rows = per_cat.crossJoin(F.broadcast(latest)).withColumn(
+    rows = with_scalars(per_cat, latest).withColumn(
         "h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     )
     return rows.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import ratio
+from shoplens.functions.exprs import ratio, with_scalars
 from shoplens.functions.ranking import running_sums
 
 THRESHOLD = 0.5
@@ -103,7 +103,7 @@ def precision_recall_curve(scored: DataFrame, label: str = "churn", score: str =
     """Precision and recall when predicting churn for scores >= each distinct threshold."""
     cum = _score_counts(scored, label, score)
     total_pos = scored.agg(F.count_if(F.col(label) == 1).alias("_p"))
-    return cum.crossJoin(F.broadcast(total_pos)).select(
+    return with_scalars(cum, total_pos).select(
         "threshold",
         ratio("cum_pos", F.col("cum_pos") + F.col("cum_neg")).alias("precision"),
         ratio("cum_pos", "_p").alias("recall"),

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import FACT_KEY, TS, ts_literal
+from shoplens.functions.exprs import FACT_KEY, TS, ts_literal, with_scalars
 from shoplens.functions.ranking import seeded_uniform
 from shoplens.operators.fact import DEFAULT_INGEST_CUTOFF
 from shoplens.sources.raw import RawTables
@@ -35,8 +35,6 @@ def _dangling(raw: RawTables, name: str) -> DataFrame:
     tables = dict(raw.items())
     df = tables[name]
     refs = REFERENCES.get(name, [])
-    if not refs:
-        return df.sparkSession.createDataFrame([(name, 0)], "table string, dangling bigint")
     flagged = df
     missing = []
     for i, (col, target, tcol) in enumerate(refs):
@@ -44,7 +42,7 @@ def _dangling(raw: RawTables, name: str) -> DataFrame:
         flagged = flagged.join(keys, flagged[col] == keys[f"_k{i}"], "left")
         missing.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
     broken = reduce(lambda a, b: a | b, missing)
-    return flagged.agg(F.count_if(broken).alias("dangling")).select(F.lit(name).alias("table"), "dangling")
+    return flagged.agg(F.count_if(broken).alias("dangling"))
 
 
 def ingest_quality_report(raw: RawTables, cutoff=DEFAULT_INGEST_CUTOFF) -> DataFrame:
@@ -54,22 +52,20 @@ def ingest_quality_report(raw: RawTables, cutoff=DEFAULT_INGEST_CUTOFF) -> DataF
         first = RAW_SCHEMAS[name].fields[0].name
         counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(first).isNull()).alias("null_key"))
         distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+        row = with_scalars(counts, distinct)
         if name == "shop_orders":
             late = df.filter(F.col(TS) >= ts_literal(cutoff)).agg(F.count_distinct("order_id").alias("after_cutoff"))
+            row = with_scalars(row, late)
         else:
-            late = df.sparkSession.createDataFrame([(0,)], "after_cutoff bigint")
-        row = (
-            counts.crossJoin(distinct)
-            .crossJoin(late)
-            .crossJoin(_dangling(raw, name).select("dangling"))
-            .select(
-                F.lit(name).alias("table"),
-                "rows",
-                (F.col("rows") - F.col("_distinct")).alias("repeated"),
-                "null_key",
-                F.col("dangling").cast("bigint"),
-                F.col("after_cutoff").cast("bigint"),
-            )
+            row = row.withColumn("after_cutoff", F.lit(0))
+        row = with_scalars(row, _dangling(raw, name)) if name in REFERENCES else row.withColumn("dangling", F.lit(0))
+        row = row.select(
+            F.lit(name).alias("table"),
+            "rows",
+            (F.col("rows") - F.col("_distinct")).alias("repeated"),
+            "null_key",
+            F.col("dangling").cast("bigint"),
+            F.col("after_cutoff").cast("bigint"),
         )
         parts.append(row)
     return reduce(DataFrame.unionByName, parts)

@@ -21,6 +21,7 @@ from shoplens.functions.exprs import (
     month_of,
     ratio,
     ratio_or_zero,
+    with_scalars,
 )
 from shoplens.operators.fact import SALES_FACT_SQL
 
@@ -265,7 +266,7 @@ def customer_behavior_insights(fact: DataFrame) -> DataFrame:
         F.avg("review_score").cast("double").alias("overall_mean"),
     )
     return (
-        latest.crossJoin(overall)
+        with_scalars(latest, overall)
         .filter(F.col("months") > 0)
         .select(
             "latest_month",

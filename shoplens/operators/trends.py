@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CATEGORY, TS, head_tail_trend, month_of
+from shoplens.functions.exprs import CATEGORY, TS, head_tail_trend, month_of, with_scalars
 from shoplens.operators.catalog import top_categories_by_volume
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.sales import (
@@ -82,7 +82,7 @@ def satisfaction_trend(fact: DataFrame) -> DataFrame:
     """Head/tail rule on monthly mean review scores: improving or worsening."""
     trend = head_tail_trend(monthly_satisfaction(fact), "month", "mean_score", up="improving", down="worsening")
     overall = fact.agg(F.avg(F.col("review_score").cast("double")).alias("overall_mean"))
-    return trend.crossJoin(overall)
+    return with_scalars(trend, overall)
 
 
 def cancellation_trend(fact: DataFrame) -> DataFrame:
