@@ -95,39 +95,49 @@ def cancellation_columns(df: DataFrame) -> DataFrame:
     )
 
 
-# Feeds whose rows are free of exact repeats by contract (a unique key, or
-# no row twice); the others may repeat rows and are deduplicated.
-REPEAT_FREE_FEEDS = ("shop_customers", "order_items", "products", "sellers", "category_names")
-
-
-def distinct_rows(df: DataFrame, name: str, repeat_free=REPEAT_FREE_FEEDS) -> DataFrame:
-    """Count exact repeated rows once.
-
-    Feeds listed in ``repeat_free`` are passed through, which saves a full
-    shuffle of the item lines; pass ``repeat_free=()`` to deduplicate all.
-    The deduplication hashes all columns, so even an order with very many
-    rows is spread over many tasks.
+# Feeds that may carry exact repeated rows, with the key on which equal rows
+# are copies of one record. Deduplicating on the key removes exactly the
+# repeated rows, and unlike a distinct over all columns it lets Spark prune
+# columns a query never reads (review text, for one). The other feeds have a
+# unique key or no repeated row by contract and are passed through.
+REPEATING_FEEDS = {
+    "shop_orders": ("order_id",),
+    "order_payments": ("order_id", "payment_sequential"),
+    "order_reviews": ("order_id", "review_id"),
+}
+
+
+def distinct_rows(df: DataFrame, name: str, repeating=None) -> DataFrame:
+    """Count exact repeated rows of a feed once.
+
+    ``repeating`` maps feed names to their copy keys (default
+    ``REPEATING_FEEDS``); a feed mapped to ``None`` is deduplicated over all
+    columns. Feeds not listed are returned unchanged.
     """
-    return df if name in repeat_free else df.dropDuplicates()
+    repeating = REPEATING_FEEDS if repeating is None else repeating
+    if name not in repeating:
+        return df
+    key = repeating[name]
+    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
 
 
-def enriched_item_lines(raw: RawTables, repeat_free=REPEAT_FREE_FEEDS) -> DataFrame:
+def enriched_item_lines(raw: RawTables, repeating=None) -> DataFrame:
     """Item lines with their product, English category name and seller.
 
     The dimension joins happen at item grain, before the fan-out, so they
     touch each item line once. Spark picks broadcast or sort-merge from the
     table sizes; adaptive execution splits a hot product's partition.
     """
-    items = distinct_rows(raw.order_items, "order_items", repeat_free)
-    products = distinct_rows(raw.products, "products", repeat_free)
-    sellers = distinct_rows(raw.sellers, "sellers", repeat_free)
-    categories = distinct_rows(raw.category_names, "category_names", repeat_free)
+    items = distinct_rows(raw.order_items, "order_items", repeating)
+    products = distinct_rows(raw.products, "products", repeating)
+    sellers = distinct_rows(raw.sellers, "sellers", repeating)
+    categories = distinct_rows(raw.category_names, "category_names", repeating)
     lines = items.join(products, "product_id", "left")
     lines = translate_categories(lines, categories)
     return lines.join(sellers, "seller_id", "left")
 
 
-def build_sales_fact(raw: RawTables, before=DEFAULT_INGEST_CUTOFF, repeat_free=REPEAT_FREE_FEEDS) -> DataFrame:
+def build_sales_fact(raw: RawTables, before=DEFAULT_INGEST_CUTOFF, repeating=None) -> DataFrame:
     """Join the raw feeds into the sales table (lazy).
 
     Exact repeated rows of every feed count once. Orders purchased at or after
@@ -139,11 +149,11 @@ def build_sales_fact(raw: RawTables, before=DEFAULT_INGEST_CUTOFF, repeat_free=R
     orders = raw.shop_orders
     if before is not None:
         orders = ingest_cutoff(orders, before)
-    orders = distinct_rows(orders, "shop_orders", repeat_free)
-    customers = distinct_rows(raw.shop_customers, "shop_customers", repeat_free)
-    payments = distinct_rows(raw.order_payments, "order_payments", repeat_free)
-    reviews = distinct_rows(raw.order_reviews, "order_reviews", repeat_free)
-    lines = enriched_item_lines(raw, repeat_free)
+    orders = distinct_rows(orders, "shop_orders", repeating)
+    customers = distinct_rows(raw.shop_customers, "shop_customers", repeating)
+    payments = distinct_rows(raw.order_payments, "order_payments", repeating)
+    reviews = distinct_rows(raw.order_reviews, "order_reviews", repeating)
+    lines = enriched_item_lines(raw, repeating)
 
     fact = (
         orders.join(customers, "customer_id", "left")

@@ -16,6 +16,7 @@ from shoplens.operators import catalog, churn, customers, forecast, kpis, models
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
 from shoplens.session import checkpoint_dir
+from shoplens.sources import fact_store
 from shoplens.sources.raw import read_raw_tables, schema_violations
 
 
@@ -24,9 +25,22 @@ def load_fact(spark: SparkSession, data_dir: str, before=fact_ops.DEFAULT_INGEST
     return fact_ops.build_sales_fact(read_raw_tables(spark, data_dir), before=before)
 
 
-def build_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide sales table: order x item line x payment x review."""
-    return load_fact(spark, data_dir)
+def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                     csv_dir: str | None = None) -> DataFrame:
+    """The wide sales table: order x item line x payment x review.
+
+    With ``output_dir`` the table is written there as Parquet partitioned by
+    purchase month (and, with ``csv_dir``, as CSV with a header), replacing
+    earlier output, and the stored table is returned.
+    """
+    fact = load_fact(spark, data_dir)
+    if output_dir is None:
+        return fact
+    fact_store.write_fact_parquet(fact, output_dir)
+    stored = fact_store.read_fact(spark, output_dir)
+    if csv_dir is not None:
+        fact_store.write_fact_csv(stored, csv_dir)
+    return stored
 
 
 def overview_kpis(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

@@ -43,16 +43,19 @@ def _bucket() -> F.Column:
 
 def order_contributions(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
                         before=DEFAULT_INGEST_CUTOFF) -> DataFrame:
-    """(order_id, period, revenue, rows) each kept order adds to the daily sales table."""
-    o = orders.dropDuplicates()
+    """(order_id, period, revenue, rows) each kept order adds to the daily sales table.
+
+    Rows equal on a feed's key are copies, so each feed is deduplicated on it.
+    """
+    o = orders.dropDuplicates(["order_id"])
     if before is not None:
         o = o.filter(F.col(TS) < ts_literal(before))
     o = o.select("order_id", F.to_date(TS).alias("period"))
-    i = items.dropDuplicates().groupBy("order_id").agg(
+    i = items.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_i"), F.sum("price").alias("_price")
     )
-    p = payments.dropDuplicates().groupBy("order_id").agg(F.count(F.lit(1)).alias("_p"))
-    r = reviews.dropDuplicates().groupBy("order_id").agg(F.count(F.lit(1)).alias("_r"))
+    p = payments.dropDuplicates(["order_id", "payment_sequential"]).groupBy("order_id").agg(F.count(F.lit(1)).alias("_p"))
+    r = reviews.dropDuplicates(["order_id", "review_id"]).groupBy("order_id").agg(F.count(F.lit(1)).alias("_r"))
     j = o.join(i, "order_id", "left").join(p, "order_id", "left").join(r, "order_id", "left")
 
     def at_least_one(c):
