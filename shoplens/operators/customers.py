@@ -83,16 +83,35 @@ def time_to_second_purchase(fact: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def ltv_cac_status(ratio_col) -> F.Column:
-    """Status band of an LTV/CAC ratio."""
+def ltv_cac_status(ratio_col, scheme: str = "current") -> F.Column:
+    """Band of an LTV/CAC ratio.
+
+    ``current``: critical < 1, watch < 2, near ideal < 2.85, ideal <= 3.15,
+    else excellent. ``draft``: the earlier page's bands (critical < 1,
+    break-even = 1, below ideal < 3, ideal = 3, else above ideal).
+    ``draft_action``: its action tiers (urgent < 1, improve < 3, scale > 5,
+    else maintain).
+    """
     r = F.col(ratio_col) if isinstance(ratio_col, str) else ratio_col
-    return (
-        F.when(r < 1, "critical")
-        .when(r < 2, "watch")
-        .when(r < 2.85, "near ideal")
-        .when(r <= 3.15, "ideal")
-        .otherwise("excellent")
-    )
+    if scheme == "current":
+        return (
+            F.when(r < 1, "critical")
+            .when(r < 2, "watch")
+            .when(r < 2.85, "near ideal")
+            .when(r <= 3.15, "ideal")
+            .otherwise("excellent")
+        )
+    if scheme == "draft":
+        return (
+            F.when(r < 1, "critical")
+            .when(r == 1, "break-even")
+            .when(r < 3, "below ideal")
+            .when(r == 3, "ideal")
+            .otherwise("above ideal")
+        )
+    if scheme == "draft_action":
+        return F.when(r < 1, "urgent").when(r < 3, "improve").when(r > 5, "scale").otherwise("maintain")
+    raise ValueError(f"unknown status scheme: {scheme}")
 
 
 def unit_economics(fact: DataFrame, spend: float = DEFAULT_SPEND, start=None, end=None) -> DataFrame:

@@ -68,15 +68,6 @@ def ingest_cutoff(orders: DataFrame, before=DEFAULT_INGEST_CUTOFF) -> DataFrame:
     return orders.filter(F.col(TS) < ts_literal(before))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a lookup table only after checking that it is small.
-
-    The count is one cheap job over a dimension table. Beyond ``max_rows`` the
-    table is returned as is and Spark plans a shuffle join instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def translate_categories(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``product_category_name_english``; NULL when the name has no translation.
 

@@ -152,3 +152,34 @@ def test_raw_reader_takes_the_fixed_schema(spark, sf0001):
     for name, df in raw.items():
         assert [f.name for f in df.schema.fields] == [f.name for f in RAW_SCHEMAS[name].fields]
         assert [f.dataType for f in df.schema.fields] == [f.dataType for f in RAW_SCHEMAS[name].fields]
+
+
+def test_csv_feed_with_bom_quoted_newline_and_missing_token(spark, tmp_path):
+    from shoplens.sources.raw import read_table
+
+    # A made-up category file: byte-order mark, a quoted line break, a doubled
+    # quote and the text NA for a missing value.
+    text = '\ufeffproduct_category_name,product_category_name_english\n"cama\nmesa","bed ""and"" bath"\nNA,x\n'
+    path = tmp_path / "category_names.csv"
+    path.write_bytes(text.encode("utf-8"))
+    rows = read_table(spark, str(path), "category_names", "csv").collect()
+    assert [f for f in rows[0].asDict()] == ["product_category_name", "product_category_name_english"]
+    assert rows[0]["product_category_name"] == "cama\nmesa"
+    assert rows[0]["product_category_name_english"] == 'bed "and" bath'
+    assert rows[1]["product_category_name"] is None
+
+
+def test_trailing_period_filter_and_status_schemes(spark, sf0001):
+    from shoplens.operators.customers import ltv_cac_status
+
+    fact = jobs.load_fact(spark, sf0001)
+    last = fact.agg(F.max("order_purchase_timestamp")).first()[0]
+    got = kpis.trailing_period(fact, 30).agg(F.min("order_purchase_timestamp")).first()[0]
+    assert got >= last - dt.timedelta(days=30)
+    assert kpis.trailing_period(fact, None).count() == fact.count()
+    vals = spark.createDataFrame([(0.5,), (1.0,), (2.9,), (3.0,), (6.0,)], "r double")
+    out = vals.select(ltv_cac_status("r").alias("a"), ltv_cac_status("r", "draft").alias("b"),
+                      ltv_cac_status("r", "draft_action").alias("c")).collect()
+    assert [r["a"] for r in out] == ["critical", "watch", "ideal", "ideal", "excellent"]
+    assert [r["b"] for r in out] == ["critical", "break-even", "below ideal", "ideal", "above ideal"]
+    assert [r["c"] for r in out] == ["urgent", "improve", "improve", "maintain", "scale"]
