@@ -222,7 +222,8 @@ def top_category_months(fact: DataFrame, k: int = 5) -> DataFrame:
     The top-k list has at most k rows, so it is broadcast for the semi join.
     """
     top = top_categories_by_volume(fact, k).select(CATEGORY)
-    return category_monthly_sales(fact).join(F.broadcast(top), CATEGORY, "left_semi")
+    monthly = category_monthly_sales(fact)
+    return monthly.join(F.broadcast(top), CATEGORY, "left_semi").select(*monthly.columns)
 
 
 def category_filter(fact: DataFrame, categories="all") -> DataFrame:
