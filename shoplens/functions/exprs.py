@@ -168,3 +168,19 @@ def with_scalars(df: DataFrame, one_row: DataFrame, columns=None) -> DataFrame:
     """
     columns = list(columns) if columns is not None else one_row.columns
     return df.withColumns({c: one_row.select(c).scalar() for c in columns})
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result as Parquet in the shared checkpoint folder and read it back.
+
+    Used where several results are derived from one intermediate table (a
+    daily series, a per-category or per-customer table, a training split):
+    the work behind it runs once, the plan after it starts from the written
+    files, and the written copy survives the loss of an executor. Each call
+    writes to a fresh folder under ``spark.checkpoint.dir``.
+    """
+    from shoplens.session import scratch_path
+
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

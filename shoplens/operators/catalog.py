@@ -17,6 +17,7 @@ from shoplens.functions.exprs import (
     FACT_KEY,
     TS,
     delivery_days,
+    materialize,
     money_sum,
     ratio,
     ratio_or_zero,
@@ -105,7 +106,7 @@ def category_scorecard(fact: DataFrame, weights: dict | None = None) -> DataFram
     maxima are scalar subqueries over the per-category table.
     """
     weights = weights or SCORECARD_WEIGHTS
-    metrics = category_metrics(fact)
+    metrics = materialize(category_metrics(fact))
     bounds = metrics.agg(
         *[F.min(F.col(m).cast("double")).alias(f"_min_{m}") for m in weights],
         *[F.max(F.col(m).cast("double")).alias(f"_max_{m}") for m in weights],
@@ -123,7 +124,7 @@ def category_scorecard(fact: DataFrame, weights: dict | None = None) -> DataFram
 
 def best_worst_categories(fact: DataFrame, k: int = 5) -> DataFrame:
     """The k best and k worst categories by scorecard score (NULL scores left out)."""
-    card = category_scorecard(fact).filter(F.col("score").isNotNull())
+    card = materialize(category_scorecard(fact).filter(F.col("score").isNotNull()))
     best = top_k(card, k, [F.col("score").desc(), F.col(CATEGORY).asc()], "position").withColumn(
         "side", F.lit("best")
     )
@@ -150,8 +151,12 @@ def product_metrics(fact: DataFrame) -> DataFrame:
 
 
 def top_products(fact: DataFrame, k: int = 5) -> DataFrame:
-    """Top k products by 0.4 revenue share of max + 0.3 sales share of max + 0.2 rating/5 + 0.1 (1 - cancel rate)."""
-    pm = product_metrics(fact)
+    """Top k products by 0.4 revenue share of max + 0.3 sales share of max + 0.2 rating/5 + 0.1 (1 - cancel rate).
+
+    The per-product table is materialised once: the maxima and the scores
+    both read it.
+    """
+    pm = materialize(product_metrics(fact))
     maxima = pm.agg(
         F.max(F.col("total_revenue").cast("double")).alias("_max_rev"),
         F.max(F.col("total_sales").cast("double")).alias("_max_sales"),
@@ -169,7 +174,7 @@ def top_products(fact: DataFrame, k: int = 5) -> DataFrame:
 
 def product_segments(fact: DataFrame) -> DataFrame:
     """Premium, popular and whole-market product counts and unweighted means."""
-    pm = product_metrics(fact)
+    pm = materialize(product_metrics(fact))
     means = pm.agg(
         F.avg("avg_price").alias("_mp"), F.avg("avg_rating").alias("_mr"), F.avg("total_sales").alias("_ms")
     )
@@ -208,9 +213,17 @@ def product_segments(fact: DataFrame) -> DataFrame:
 
 
 def popular_categories(fact: DataFrame, k: int = 10) -> DataFrame:
-    """Top categories by volume, then top by revenue not already listed; position 1..n."""
-    by_volume = top_categories_by_volume(fact, k).select(CATEGORY, F.col("rank").alias("pos"))
-    by_revenue = top_categories_by_revenue(fact, k).select(CATEGORY, (F.col("rank") + F.lit(k)).alias("pos"))
+    """Top categories by volume, then top by revenue not already listed; position 1..n.
+
+    Both rankings come from one per-category aggregate.
+    """
+    per_cat = materialize(
+        _categorised(fact).groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("rows"), money_sum("price").alias("revenue"))
+    )
+    by_volume = top_k(per_cat, k, [F.col("rows").desc(), F.col(CATEGORY).asc()]).select(CATEGORY, F.col("rank").alias("pos"))
+    by_revenue = top_k(per_cat, k, [F.col("revenue").desc(), F.col(CATEGORY).asc()]).select(
+        CATEGORY, (F.col("rank") + F.lit(k)).alias("pos")
+    )
     merged = by_volume.unionByName(by_revenue).groupBy(CATEGORY).agg(F.min("pos").alias("pos"))
     order = Window.orderBy("pos")
     return merged.select(F.row_number().over(order).cast("int").alias("position"), CATEGORY)
@@ -219,10 +232,12 @@ def popular_categories(fact: DataFrame, k: int = 10) -> DataFrame:
 def top_category_months(fact: DataFrame, k: int = 5) -> DataFrame:
     """Monthly category sales restricted to the top k categories by volume.
 
-    The top-k list has at most k rows, so it is broadcast for the semi join.
+    The top k come from the same per-(month, category) table, materialised
+    once; the top-k list has at most k rows and is broadcast.
     """
-    top = top_categories_by_volume(fact, k).select(CATEGORY)
-    monthly = category_monthly_sales(fact)
+    monthly = materialize(category_monthly_sales(fact))
+    per_cat = monthly.groupBy(CATEGORY).agg(F.sum("rows").alias("_rows"))
+    top = top_k(per_cat, k, [F.col("_rows").desc(), F.col(CATEGORY).asc()]).select(CATEGORY)
     return monthly.join(F.broadcast(top), CATEGORY, "left_semi").select(*monthly.columns)
 
 
@@ -259,11 +274,12 @@ def category_price_distribution(fact: DataFrame, accuracy: int = QUANTILE_ACCURA
 
     Quartiles come from ``percentile_approx``, a mergeable sketch, so a
     category holding a large share of rows is never gathered into one task;
-    they are exact below ``accuracy`` rows. A second pass over the same rows
-    finds the whiskers and counts outliers against the per-category fences.
+    they are exact below ``accuracy`` rows. The narrow (category, price)
+    projection is materialised, and a second pass over it finds the
+    whiskers and counts outliers against the per-category fences.
     """
-    priced = _categorised(fact).filter(F.col("price").isNotNull()).select(
-        CATEGORY, F.col("price").cast("double").alias("p")
+    priced = materialize(
+        _categorised(fact).filter(F.col("price").isNotNull()).select(CATEGORY, F.col("price").cast("double").alias("p"))
     )
     stats = priced.groupBy(CATEGORY).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -19,6 +19,7 @@ from shoplens.functions.exprs import (
     money_sum_if,
     month_of,
     ratio,
+    materialize,
     ts_literal,
     with_scalars,
 )
@@ -56,24 +57,30 @@ def churn_labels(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     )
 
 
-def churn_features(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Per-customer behaviour up to the cutoff: recency, orders, spend and more.
+def churn_table(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Features and label per customer active by the cutoff, before imputation.
 
-    ``std_order_value`` is the sample spread of row-level payments;
-    ``cancel_rate`` is cancelled rows over distinct orders (NULL with no
-    cancelled row, and it can exceed 1 on fanned-out rows).
+    One aggregation per customer: the features use only rows purchased at or
+    before the cutoff; the label uses the customer's last purchase overall.
     """
     c = ts_literal(cutoff)
-    rows = fact.filter((F.col(TS) <= c) & F.col(CUSTOMER).isNotNull())
-    pay = F.col("payment_value").cast("double")
-    agg = rows.groupBy(CUSTOMER).agg(
-        F.max(TS).alias("_last"),
-        F.count_distinct("order_id").alias("num_orders"),
-        F.coalesce(F.sum(pay), F.lit(0.0)).alias("total_spent"),
-        F.stddev_samp(pay).alias("std_order_value"),
-        F.avg(F.col("payment_installments").cast("double")).alias("avg_installments"),
-        F.avg(F.col("review_score").cast("double")).alias("avg_review"),
-        F.count_if(F.col("order_status") == "canceled").alias("_cancelled_rows"),
+    before = F.col(TS) <= c
+    pay = F.when(before, F.col("payment_value").cast("double"))
+    agg = (
+        fact.filter(F.col(CUSTOMER).isNotNull())
+        .groupBy(CUSTOMER)
+        .agg(
+            F.min(TS).alias("_first"),
+            F.max(TS).alias("_last_any"),
+            F.max(F.when(before, F.col(TS))).alias("_last"),
+            F.count_distinct(F.when(before, F.col("order_id"))).alias("num_orders"),
+            F.coalesce(F.sum(pay), F.lit(0.0)).alias("total_spent"),
+            F.stddev_samp(pay).alias("std_order_value"),
+            F.avg(F.when(before, F.col("payment_installments").cast("double"))).alias("avg_installments"),
+            F.avg(F.when(before, F.col("review_score").cast("double"))).alias("avg_review"),
+            F.count_if(before & (F.col("order_status") == "canceled")).alias("_cancelled_rows"),
+        )
+        .filter(F.col("_first") <= c)
     )
     return agg.select(
         CUSTOMER,
@@ -85,20 +92,28 @@ def churn_features(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
         "avg_installments",
         F.when(F.col("_cancelled_rows") > 0, ratio("_cancelled_rows", "num_orders")).alias("cancel_rate"),
         "avg_review",
+        F.when(F.col("_last_any") > c, 0).otherwise(1).cast("int").alias("churn"),
     )
 
 
-def churn_table(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Features joined to labels per customer, before imputation."""
-    return churn_features(fact, cutoff).join(churn_labels(fact, cutoff), CUSTOMER, "inner")
+def churn_features(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Per-customer behaviour up to the cutoff: recency, orders, spend and more.
+
+    ``std_order_value`` is the sample spread of row-level payments;
+    ``cancel_rate`` is cancelled rows over distinct orders (NULL with no
+    cancelled row, and it can exceed 1 on fanned-out rows).
+    """
+    return churn_table(fact, cutoff).drop("churn")
 
 
 def impute_features(table: DataFrame) -> DataFrame:
     """Fill missing features: spread and cancel rate with 0, the rest with the column mean.
 
-    Means come from one single-row aggregate joined to every row; anything
-    still missing (an all-NULL column) becomes 0.
+    The table (one row per customer) is materialised first, since the means
+    and the filled rows both read it; anything still missing (an all-NULL
+    column) becomes 0.
     """
+    table = materialize(table)
     mean_cols = [f for f in FEATURES if f not in ZERO_FILLED]
     means = table.agg(*[F.avg(F.col(f).cast("double")).alias(f"_mean_{f}") for f in mean_cols])
     joined = with_scalars(table, means)
@@ -166,32 +181,58 @@ def churn_correlations(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def _customer_spans(fact: DataFrame, cutoff) -> DataFrame:
+def _customer_months(fact: DataFrame, cutoff) -> DataFrame:
+    """Per customer and purchase month: first and last purchase, last one by the cutoff, net revenue.
+
+    Rows without a customer form their own group per month, so a month keeps
+    its row even when none of its rows has a customer.
+    """
     c = ts_literal(cutoff)
     return (
-        fact.filter(F.col(CUSTOMER).isNotNull())
-        .groupBy(CUSTOMER)
+        fact.groupBy(CUSTOMER, month_of(TS).alias("month"))
         .agg(
             F.min(TS).alias("_first"),
             F.max(TS).alias("_last"),
             F.max(F.when(F.col(TS) <= c, F.col(TS))).alias("_last_before"),
             money_sum_if(F.col("is_cancelled") == 0, "price").alias("_net"),
         )
+    )
+
+
+def _spans_of(months: DataFrame, cutoff) -> DataFrame:
+    c = ts_literal(cutoff)
+    return (
+        months.filter(F.col(CUSTOMER).isNotNull())
+        .groupBy(CUSTOMER)
+        .agg(
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.max("_last_before").alias("_last_before"),
+            F.sum("_net").alias("_net"),
+        )
         .filter(F.col("_first") <= c)
         .withColumn("churn", F.when(F.col("_last") > c, 0).otherwise(1))
     )
 
 
+def _customer_spans(fact: DataFrame, cutoff) -> DataFrame:
+    return _spans_of(_customer_months(fact, cutoff), cutoff)
+
+
 def monthly_churn(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Churners per month of their last purchase over distinct customers of that month."""
+    """Churners per month of their last purchase over distinct customers of that month.
+
+    Both counts come from one per-(customer, month) table, materialised once.
+    """
     c = ts_literal(cutoff)
+    months = materialize(_customer_months(fact, cutoff))
     per_month = (
-        fact.filter(F.col(TS) <= c)
-        .groupBy(month_of(TS).alias("month"))
-        .agg(F.count_distinct(CUSTOMER).alias("customers"))
+        months.filter(F.col("_first") <= c)
+        .groupBy("month")
+        .agg(F.count_if(F.col(CUSTOMER).isNotNull()).alias("customers"))
     )
     churners = (
-        _customer_spans(fact, cutoff)
+        _spans_of(months, cutoff)
         .filter(F.col("churn") == 1)
         .groupBy(month_of("_last_before").alias("month"))
         .agg(F.count(F.lit(1)).alias("churners"))

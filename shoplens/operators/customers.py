@@ -16,6 +16,7 @@ from shoplens.functions.exprs import (
     TS,
     elapsed_days,
     head_tail_trend,
+    materialize,
     money_sum_if,
     month_of,
     ratio,
@@ -164,7 +165,7 @@ def monthly_ltv_cac(fact: DataFrame, spend: float = DEFAULT_SPEND) -> DataFrame:
 
 def ltv_cac_trend(fact: DataFrame, spend: float = DEFAULT_SPEND) -> DataFrame:
     """Direction of the monthly LTV/CAC ratio: first versus last up to three months."""
-    monthly = monthly_ltv_cac(fact, spend)
+    monthly = materialize(monthly_ltv_cac(fact, spend))
     trend = head_tail_trend(
         monthly,
         "month",
@@ -235,10 +236,33 @@ def order_funnel(fact: DataFrame) -> DataFrame:
 
 
 def acquisition_retention_kpis(fact: DataFrame, spend: float = DEFAULT_SPEND, start=None, end=None) -> DataFrame:
-    """New customers, repurchase rate, days to second purchase, CAC, LTV and ratio."""
-    econ = unit_economics(fact, spend, start, end)
-    rep = repurchase_rate(fact, start, end).select("repurchase_rate")
-    gap = time_to_second_purchase(fact, start, end).select(F.col("avg_days").alias("avg_days_to_second"))
+    """New customers, repurchase rate, days to second purchase, CAC, LTV and ratio.
+
+    All three parts read one per-(customer, order) table of purchase time and
+    net revenue, materialised once; rows without a customer keep their net
+    revenue in a customer-less group.
+    """
+    orders = materialize(
+        date_range_filter(fact, start, end)
+        .groupBy(CUSTOMER, "order_id")
+        .agg(F.min(TS).alias(TS), money_sum_if(F.col("is_cancelled") == 0, "price").alias("_net"))
+    )
+    econ = orders.agg(
+        F.count_distinct(CUSTOMER).alias("new_customers"),
+        F.coalesce(F.sum("_net"), F.lit(0)).cast("decimal(28,2)").alias("net_revenue"),
+    )
+    econ = (
+        econ.withColumn("cac", ratio_or_zero(F.lit(float(spend)), "new_customers"))
+        .withColumn("ltv", ratio_or_zero("net_revenue", "new_customers"))
+        .withColumn("ratio", ratio_or_zero("ltv", "cac"))
+        .withColumn("status", ltv_cac_status("ratio"))
+    )
+    known = orders.filter(F.col(CUSTOMER).isNotNull())
+    per = known.groupBy(CUSTOMER).agg(F.count(F.lit(1)).alias("_orders"))
+    rep = per.agg(
+        ratio_or_zero(F.count_if(F.col("_orders") >= 2), F.count(F.lit(1))).alias("repurchase_rate")
+    )
+    gap = time_to_second_purchase(known).select(F.col("avg_days").alias("avg_days_to_second"))
     return with_scalars(with_scalars(econ, rep), gap).select(
         "new_customers", "repurchase_rate", "avg_days_to_second", "cac", "ltv", "ratio", "status"
     )
@@ -251,7 +275,7 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     data; an observable offset with no active customer has retention 0.
     The (cohort, offset) spine is bounded by the number of months squared.
     """
-    activity = _customers(fact).select(CUSTOMER, month_of(TS).alias("month")).distinct()
+    activity = materialize(_customers(fact).select(CUSTOMER, month_of(TS).alias("month")).distinct())
     cohorts = activity.groupBy(CUSTOMER).agg(F.min("month").alias("cohort"))
     active = (
         activity.join(cohorts, CUSTOMER)

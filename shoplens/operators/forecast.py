@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CATEGORY, money_sum, ratio, with_scalars
-from shoplens.operators.catalog import top_categories_by_volume, top_category_months
+from shoplens.functions.exprs import CATEGORY, materialize, money_sum, top_k, with_scalars
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.sales import WEEKDAY_NAMES, category_monthly_sales, daily_revenue
-from shoplens.operators.trends import category_moving_average, revenue_moving_average
+from shoplens.operators.trends import trailing_mean
 
 Z_95 = 1.96
 
@@ -36,11 +35,15 @@ def weekday_seasonality(fact: DataFrame) -> DataFrame:
     Seven rows, Monday (1) to Sunday (7); an absent weekday is NULL and is
     left out of the divisor.
     """
-    daily = daily_revenue(fact)
+    return seasonality_of(daily_revenue(fact))
+
+
+def seasonality_of(daily: DataFrame) -> DataFrame:
+    """Weekday factors of a daily series (``day``, ``revenue``)."""
     per = daily.groupBy(_weekday_no(F.col("day")).alias("weekday_no")).agg(
         F.avg(F.col("revenue").cast("double")).alias("mean_revenue")
     )
-    spine = fact.sparkSession.createDataFrame([(i,) for i in range(1, 8)], "weekday_no int")
+    spine = daily.sparkSession.createDataFrame([(i,) for i in range(1, 8)], "weekday_no int")
     joined = spine.join(F.broadcast(per), "weekday_no", "left")
     overall = F.avg("mean_revenue").over(Window.partitionBy())
     return joined.select("weekday_no", "mean_revenue", F.try_divide(F.col("mean_revenue"), overall).alias("factor"))
@@ -53,7 +56,12 @@ def _last_n_days(daily: DataFrame, n: int) -> DataFrame:
 
 def revenue_slope(fact: DataFrame, n: int = 30) -> DataFrame:
     """Least-squares slope of the last n observed daily revenues against position."""
-    recent = _last_n_days(daily_revenue(fact), n)
+    return slope_of(daily_revenue(fact), n)
+
+
+def slope_of(daily: DataFrame, n: int = 30) -> DataFrame:
+    """Slope of the last n values of a daily series against positions 0, 1, ..."""
+    recent = _last_n_days(daily, n)
     positioned = recent.withColumn(
         "_pos", (F.count(F.lit(1)).over(Window.partitionBy()) - F.col("_rd")).cast("double")
     )
@@ -71,20 +79,27 @@ def revenue_forecast(fact: DataFrame, horizon: int = 30, n_slope: int = 30) -> D
 
     forecast = (seven-day mean at the last date) x (weekday factor of the
     day) + slope x h, with a band of +/- 1.96 sample standard deviations of
-    all daily revenues. No rows with fewer than 7 observed dates.
+    all daily revenues. No rows with fewer than 7 observed dates. The daily
+    series (one row per date) is materialised once and every part of the
+    forecast is derived from it.
     """
-    ma = revenue_moving_average(fact)
+    return forecast_of(materialize(daily_revenue(fact)), horizon, n_slope)
+
+
+def forecast_of(daily: DataFrame, horizon: int = 30, n_slope: int = 30) -> DataFrame:
+    """The forecast of a daily series (``day``, ``revenue``)."""
+    ma = daily.withColumn("ma7", trailing_mean("revenue", ["day"], 7))
     summary = ma.agg(
         F.max("day").alias("_last"),
         F.max_by("ma7", "day").alias("_m"),
         F.stddev_samp(F.col("revenue").cast("double")).alias("_sd"),
         F.count(F.lit(1)).alias("_days"),
     ).filter(F.col("_days") >= 7)
-    slope = revenue_slope(fact, n_slope).select(F.col("slope").alias("_s"))
+    slope = slope_of(daily, n_slope).select(F.col("slope").alias("_s"))
     horizon_rows = with_scalars(summary, slope).select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
     ).withColumn("day", F.date_add(F.col("_last"), F.col("h")))
-    factors = weekday_seasonality(fact).select("weekday_no", "factor")
+    factors = seasonality_of(daily).select("weekday_no", "factor")
     joined = horizon_rows.withColumn("weekday_no", _weekday_no(F.col("day"))).join(
         F.broadcast(factors), "weekday_no", "left"
     )
@@ -101,14 +116,15 @@ def revenue_forecast(fact: DataFrame, horizon: int = 30, n_slope: int = 30) -> D
 
 def forecast_summary(fact: DataFrame, horizon: int = 30) -> DataFrame:
     """Forecast total, change against the last 30 observed days, and the peak day."""
-    fc = revenue_forecast(fact, horizon)
+    daily = materialize(daily_revenue(fact))
+    fc = forecast_of(daily, horizon)
     peak_order = Window.orderBy(F.col("forecast").desc_nulls_last(), F.col("day").asc())
     totals = fc.withColumn("_peak", F.row_number().over(peak_order) == 1).agg(
         F.sum("forecast").alias("forecast_total"),
         F.max(F.when(F.col("_peak"), F.col("day"))).alias("peak_day"),
         F.count(F.lit(1)).alias("_n"),
     )
-    last30 = _last_n_days(daily_revenue(fact), 30).agg(
+    last30 = _last_n_days(daily, 30).agg(
         F.coalesce(F.sum(F.col("revenue").cast("double")), F.lit(0.0)).alias("last30")
     )
     out = with_scalars(totals, last30).filter(F.col("_n") > 0)
@@ -129,10 +145,24 @@ def category_demand_forecast(fact: DataFrame, k: int = 5, horizon: int = 3) -> D
 
     base is the three-month trailing mean of the category's last month and
     slope the least-squares slope of its last three monthly row counts; the
-    month ends follow the latest month over all categories.
+    month ends follow the latest month over all categories. Everything is
+    derived from the per-(month, category) table, materialised once.
     """
-    top = top_categories_by_volume(fact, k).select(CATEGORY)
-    ma = category_moving_average(fact).join(F.broadcast(top), CATEGORY, "left_semi")
+    return demand_forecast_of(materialize(category_monthly_sales(fact)), k, horizon)
+
+
+def _top_of(monthly: DataFrame, k: int) -> DataFrame:
+    """Top k categories by rows from the per-(month, category) table: category, rank."""
+    per_cat = monthly.groupBy(CATEGORY).agg(F.sum("rows").alias("_rows"))
+    return top_k(per_cat, k, [F.col("_rows").desc(), F.col(CATEGORY).asc()]).select(CATEGORY, "rank")
+
+
+def demand_forecast_of(monthly: DataFrame, k: int = 5, horizon: int = 3) -> DataFrame:
+    """Category demand forecast from a (month, category, revenue, rows, ...) table."""
+    top = _top_of(monthly, k).select(CATEGORY)
+    ma = monthly.join(F.broadcast(top), CATEGORY, "left_semi").withColumn(
+        "ma3", trailing_mean("rows", ["month"], 3, [CATEGORY])
+    )
     w_desc = Window.partitionBy(CATEGORY).orderBy(F.col("month").desc())
     ranked = ma.withColumn("_rd", F.row_number().over(w_desc)).withColumn(
         "_months", F.count(F.lit(1)).over(Window.partitionBy(CATEGORY))
@@ -142,10 +172,8 @@ def category_demand_forecast(fact: DataFrame, k: int = 5, horizon: int = 3) -> D
         F.max(F.when(F.col("_rd") == 1, F.col("ma3"))).alias("base"),
         F.regr_slope(F.col("rows").cast("double"), (F.lit(3) - F.col("_rd")).cast("double")).alias("slope"),
     )
-    latest = category_monthly_sales(fact).agg(F.max("month").alias("_m"))
-    rows = with_scalars(per_cat, latest).withColumn(
-        "h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    )
+    latest = monthly.agg(F.max("month").alias("_m"))
+    rows = with_scalars(per_cat, latest).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return rows.select(
         CATEGORY,
         F.col("h").cast("int"),
@@ -164,8 +192,10 @@ def stock_recommendations(
     ``variation_legacy`` compares each category's last month with the next
     forecast of the last listed top category instead of its own.
     """
-    fc = category_demand_forecast(fact, k).filter(F.col("h") == 1)
-    months = top_category_months(fact, k)
+    monthly = materialize(category_monthly_sales(fact))
+    fc = demand_forecast_of(monthly, k).filter(F.col("h") == 1)
+    top = _top_of(monthly, k).select(CATEGORY, F.col("rank").alias("_top_rank"))
+    months = monthly.join(F.broadcast(top.select(CATEGORY)), CATEGORY, "left_semi")
     w_last = Window.partitionBy(CATEGORY).orderBy(F.col("month").desc())
     per_cat = (
         months.withColumn("_rd", F.row_number().over(w_last))
@@ -176,7 +206,6 @@ def stock_recommendations(
             F.max(F.when(F.col("_rd") == 1, F.col("rows"))).alias("_last_rows"),
         )
     )
-    top = top_categories_by_volume(fact, k).select(CATEGORY, F.col("rank").alias("_top_rank"))
     joined = fc.select(CATEGORY, F.col("forecast").alias("_next")).join(per_cat, CATEGORY).join(
         F.broadcast(top), CATEGORY
     )

@@ -21,7 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CUSTOMER
+from shoplens.functions.exprs import CUSTOMER, materialize
 from shoplens.functions.ranking import rank_within, seeded_uniform
 from shoplens.operators import metrics as M
 from shoplens.operators.churn import FEATURES
@@ -33,7 +33,6 @@ from shoplens.operators.sampling import (
     stratified_split,
     with_class_weights,
 )
-from shoplens.session import checkpoint_dir
 
 MODEL_TYPES = ("random_forest", "boosted_trees", "logistic")
 
@@ -136,18 +135,17 @@ def train_churn_model(
     """Split, standardise on training rows, rebalance, fit and score the test rows.
 
     Imputation, scaling and rebalancing see training rows only. The split
-    table is checkpointed to the shared checkpoint folder, so the sales-table
-    joins are not recomputed by the many jobs that follow.
+    and the rebalanced training rows are written to the shared checkpoint
+    folder, so the jobs that follow (several passes per fit) start from them.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type: {model_type}; expected one of {MODEL_TYPES}")
-    checkpoint_dir(dataset.sparkSession)
-    split = stratified_split(dataset, test_size, seed).checkpoint()
+    split = materialize(stratified_split(dataset, test_size, seed), "churn-split")
     train = split.filter(F.col("split") == "train")
     stats = fit_standardizer(train)
     train_std = apply_standardizer(train, stats).select(CUSTOMER, LABEL, *FEATURES)
     # Tree and linear fits read their input several times: cut the lineage here.
-    balanced = rebalance(train_std, rebalance_method, seed).checkpoint()
+    balanced = materialize(rebalance(train_std, rebalance_method, seed), "churn-train")
     classifier = fit_model(balanced, model_type, class_weight, **params)
     model = scoring_pipeline(stats, classifier)
     test_scored = score(model, split.filter(F.col("split") == "test"))
@@ -230,16 +228,15 @@ def cross_validate(
     population std over folds, plus the refit's test-set scores as metric
     rows prefixed ``refit_``.
     """
-    checkpoint_dir(dataset.sparkSession)
-    split = stratified_split(dataset, 0.3, seed).checkpoint()
-    train = with_folds(split.filter(F.col("split") == "train"), folds, seed).checkpoint()
+    split = materialize(stratified_split(dataset, 0.3, seed), "churn-split")
+    train = materialize(with_folds(split.filter(F.col("split") == "train"), folds, seed), "churn-folds")
     per_fold = []
     for k in range(folds):
         fit_rows = train.filter(F.col("fold") != k)
         held = train.filter(F.col("fold") == k)
         stats = fit_standardizer(fit_rows)
         std = apply_standardizer(fit_rows, stats).select(CUSTOMER, LABEL, *FEATURES)
-        clf = fit_model(rebalance(std, rebalance_method, seed).checkpoint(), model_type, class_weight, **params)
+        clf = fit_model(materialize(rebalance(std, rebalance_method, seed), "churn-fold-train"), model_type, class_weight, **params)
         per_fold.append(_fold_metrics(score(scoring_pipeline(stats, clf), held)))
     run = train_churn_model(dataset, model_type, rebalance_method, class_weight, 0.3, seed, **params)
     refit = _fold_metrics(run.test_scored)
@@ -280,14 +277,13 @@ def grid_search(
     per grid point: its parameters as text, mean macro F1 and whether it won.
     """
     grid = grid or {"logistic": LOGISTIC_GRID, "random_forest": FOREST_GRID, "boosted_trees": BOOSTING_GRID}[model_type]
-    checkpoint_dir(dataset.sparkSession)
-    split = stratified_split(dataset, 0.3, seed).checkpoint()
+    split = materialize(stratified_split(dataset, 0.3, seed), "churn-split")
     train = split.filter(F.col("split") == "train")
     stats = fit_standardizer(train)
     std = apply_standardizer(train, stats).select(CUSTOMER, LABEL, *FEATURES)
     rows = with_folds(with_class_weights(std), folds, seed)
     total = float(rows.agg(F.sum("weight")).first()[0] or 1.0)
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).checkpoint()
+    rows = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows), "grid-rows")
     est = make_classifier(model_type, model_type != "boosted_trees", total)
     builder = ParamGridBuilder()
     for name, values in grid.items():

@@ -16,12 +16,12 @@ from shoplens.functions.exprs import (
     TS,
     date_of,
     delivery_days,
+    materialize,
     money_sum,
     money_sum_if,
     month_of,
     ratio,
     ratio_or_zero,
-    with_scalars,
 )
 from shoplens.operators.fact import SALES_FACT_SQL
 
@@ -248,36 +248,43 @@ def state_avg_price(fact: DataFrame) -> DataFrame:
 
 
 def customer_behavior_insights(fact: DataFrame) -> DataFrame:
-    """Latest month's score mean, spread and volatility, with five- and one-star shares."""
-    scored = _with_month(fact).filter(F.col("review_score").isNotNull())
-    monthly = scored.groupBy("month").agg(
-        F.avg("review_score").cast("double").alias("mean"),
-        F.stddev_samp("review_score").alias("std"),
+    """Latest month's score mean, spread and volatility, with five- and one-star shares.
+
+    Everything comes from one monthly table of score sums and counts,
+    materialised once; the latest month's spread is its sample deviation.
+    """
+    score = F.col("review_score")
+    monthly = materialize(
+        _with_month(fact)
+        .filter(score.isNotNull())
+        .groupBy("month")
+        .agg(
+            F.avg(score.cast("double")).alias("mean"),
+            F.stddev_samp(score).alias("std"),
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(score == 5).alias("_n5"),
+            F.count_if(score == 1).alias("_n1"),
+            F.sum(score.cast("double")).alias("_s"),
+        )
     )
-    latest = monthly.agg(
+    out = monthly.agg(
         F.max("month").alias("latest_month"),
         F.max_by("mean", "month").alias("latest_mean"),
         F.max_by("std", "month").alias("latest_std"),
         F.count(F.lit(1)).alias("months"),
+        ratio_or_zero(F.sum("_n5"), F.sum("_n")).alias("share_5"),
+        ratio_or_zero(F.sum("_n1"), F.sum("_n")).alias("share_1"),
+        F.try_divide(F.sum("_s"), F.sum("_n").cast("double")).alias("overall_mean"),
     )
-    overall = scored.agg(
-        ratio_or_zero(F.count_if(F.col("review_score") == 5), F.count(F.lit(1))).alias("share_5"),
-        ratio_or_zero(F.count_if(F.col("review_score") == 1), F.count(F.lit(1))).alias("share_1"),
-        F.avg("review_score").cast("double").alias("overall_mean"),
-    )
-    return (
-        with_scalars(latest, overall)
-        .filter(F.col("months") > 0)
-        .select(
-            "latest_month",
-            "latest_mean",
-            "latest_std",
-            F.coalesce(F.col("latest_std") > 1, F.lit(False)).alias("highly_variable"),
-            "months",
-            "share_5",
-            "share_1",
-            "overall_mean",
-        )
+    return out.filter(F.col("months") > 0).select(
+        "latest_month",
+        "latest_mean",
+        "latest_std",
+        F.coalesce(F.col("latest_std") > 1, F.lit(False)).alias("highly_variable"),
+        "months",
+        "share_5",
+        "share_1",
+        "overall_mean",
     )
 
 

@@ -15,10 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CUSTOMER
+from shoplens.functions.exprs import CUSTOMER, materialize
 from shoplens.functions.ranking import rank_within, seeded_uniform
 from shoplens.operators.churn import FEATURES
-from shoplens.session import checkpoint_dir
 
 LABEL = "churn"
 
@@ -202,7 +201,6 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, features=FEATURES, key:
     """
     cols = [key, LABEL, *features]
     base = train.select(*cols).withColumn("synthetic", F.lit(False))
-    checkpoint_dir(train.sparkSession)
     minority, n_min, n_maj = _class_sizes(train)
     needed = n_maj - n_min
     if minority is None or needed <= 0 or n_min < 2:
@@ -212,7 +210,7 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, features=FEATURES, key:
     mino = mino.withColumn("_u", seeded_uniform(seed, key))
     # The minority rows feed several passes (projection, slab edges, neighbour
     # search, sample seeds); checkpoint them once.
-    mino = rank_within(mino, [LABEL], "_u", key, name="_turn").checkpoint()
+    mino = materialize(rank_within(mino, [LABEL], "_u", key, name="_turn"), "smote-minority")
     per_row = needed // n_min
     extra = needed % n_min
     count = F.lit(per_row) + F.when(F.col("_turn") <= extra, 1).otherwise(0)

@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CATEGORY, TS, head_tail_trend, month_of, with_scalars
-from shoplens.operators.catalog import top_categories_by_volume
+from shoplens.functions.exprs import CATEGORY, TS, head_tail_trend, materialize, month_of, top_k, with_scalars
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.sales import (
     daily_revenue,
     monthly_cancellation,
     monthly_delivery_days,
     monthly_revenue,
-    monthly_satisfaction,
 )
 
 
@@ -79,9 +77,19 @@ def revenue_growth(fact: DataFrame) -> DataFrame:
 
 
 def satisfaction_trend(fact: DataFrame) -> DataFrame:
-    """Head/tail rule on monthly mean review scores: improving or worsening."""
-    trend = head_tail_trend(monthly_satisfaction(fact), "month", "mean_score", up="improving", down="worsening")
-    overall = fact.agg(F.avg(F.col("review_score").cast("double")).alias("overall_mean"))
+    """Head/tail rule on monthly mean review scores: improving or worsening.
+
+    The overall mean comes from the same monthly sums and counts, so the
+    sales table is read once.
+    """
+    monthly = materialize(
+        fact.filter(F.col("review_score").isNotNull())
+        .groupBy(month_of(TS).alias("month"))
+        .agg(F.sum(F.col("review_score").cast("double")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("mean_score", F.col("_s") / F.col("_n"))
+    )
+    trend = head_tail_trend(monthly, "month", "mean_score", up="improving", down="worsening")
+    overall = monthly.agg(F.try_divide(F.sum("_s"), F.sum("_n").cast("double")).alias("overall_mean"))
     return with_scalars(trend, overall)
 
 
@@ -96,9 +104,15 @@ def delivery_trend(fact: DataFrame) -> DataFrame:
 
 
 def category_growth(fact: DataFrame, k: int = 5) -> DataFrame:
-    """Percent change in rows from first to last month for the top k categories."""
-    top = top_categories_by_volume(fact, k).select(CATEGORY)
-    monthly = category_monthly_rows(fact).join(F.broadcast(top), CATEGORY, "left_semi")
+    """Percent change in rows from first to last month for the top k categories.
+
+    The top k and the monthly rows come from one per-(category, month)
+    table, materialised once.
+    """
+    monthly_all = materialize(category_monthly_rows(fact))
+    per_cat = monthly_all.groupBy(CATEGORY).agg(F.sum("rows").alias("_rows"))
+    top = top_k(per_cat, k, [F.col("_rows").desc(), F.col(CATEGORY).asc()]).select(CATEGORY)
+    monthly = monthly_all.join(F.broadcast(top), CATEGORY, "left_semi")
     ends = (
         monthly.groupBy(CATEGORY)
         .agg(

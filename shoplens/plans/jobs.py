@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.exprs import materialize
 from shoplens.operators import fact as fact_ops
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, churn, customers, forecast, kpis, models, quality, reviews, sales, sampling, topics, trends
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
-from shoplens.session import checkpoint_dir
 from shoplens.sources import fact_store
 from shoplens.sources.raw import read_raw_tables, schema_violations
 
@@ -440,8 +440,7 @@ def review_text_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dataset(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
     """The churn training table, checkpointed: model jobs read it many times."""
-    checkpoint_dir(spark)
-    return churn.churn_dataset(load_fact(spark, data_dir), cutoff).checkpoint()
+    return materialize(churn.churn_dataset(load_fact(spark, data_dir), cutoff), "churn-dataset")
 
 
 def _standardized_train(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:

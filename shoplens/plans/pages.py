@@ -1,7 +1,7 @@
 """Dashboard page jobs: every table behind one page, computed from one sales table.
 
 A page needs many results over the same sales table, so the table is
-materialised once (a reliable checkpoint in the shared checkpoint folder)
+materialised once (written as Parquet in the shared checkpoint folder)
 and every section reads it; results come back in one long table of
 (section, item, metric, value, text) so a page is a single output.
 """
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.exprs import materialize
 from shoplens.operators import catalog, customers, forecast, reviews, topics
-from shoplens.session import checkpoint_dir
 
 PAGE_SCHEMA = "section string, item string, metric string, value double, text string"
 
@@ -42,8 +42,7 @@ def long_form(df: DataFrame, section: str, keys: list[str]) -> DataFrame:
 
 def materialise(fact: DataFrame) -> DataFrame:
     """Write the sales table once to the shared checkpoint folder and read it back."""
-    checkpoint_dir(fact.sparkSession)
-    return fact.checkpoint()
+    return materialize(fact, "sales-table")
 
 
 def _page(parts: list[DataFrame]) -> DataFrame:
@@ -104,8 +103,7 @@ def review_analysis(fact: DataFrame) -> DataFrame:
     """Sentiment buckets, word counts, term weights, topics, phrase mentions and text metrics."""
     fact = materialise(fact)
     tokens = reviews.review_tokens(fact)
-    checkpoint_dir(fact.sparkSession)
-    tokens = tokens.checkpoint()
+    tokens = materialize(tokens, "review-tokens")
     return _page([
         long_form(reviews.review_text_metrics(fact), "text_metrics", ["bucket"]),
         long_form(reviews.top_review_words(fact), "top_words", ["bucket", "rank"]),
