@@ -90,7 +90,7 @@ def cancellation_columns(df: DataFrame) -> DataFrame:
 # are copies of one record. Deduplicating on the key removes exactly the
 # repeated rows, and unlike a distinct over all columns it lets Spark prune
 # columns a query never reads (review text, for one). The other feeds have a
-# unique key or no repeated row by contract and are passed through.
+# unique key or no repeated row (as the feeds guarantee) and are passed through.
 REPEATING_FEEDS = {
     "shop_orders": ("order_id",),
     "order_payments": ("order_id", "payment_sequential"),
@@ -206,5 +206,5 @@ fact AS (
 )
 """
 
-# The sales table itself, with the contract's columns.
+# The sales table itself, with its final columns.
 BUILD_SALES_FACT_SQL = SALES_FACT_SQL + "SELECT " + ", ".join(FACT_COLUMNS) + " FROM fact"

@@ -6,7 +6,7 @@ import pytest
 
 from shoplens.operators import catalog, churn, customers, trends
 from shoplens.plans import jobs
-from tests.oracle import check
+from tests.reference_sql import check
 
 CASES = [
     (jobs.top_categories_by_volume, catalog.TOP_CATEGORIES_BY_VOLUME_SQL),

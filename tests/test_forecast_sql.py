@@ -9,7 +9,7 @@ import pytest
 
 from shoplens.operators import forecast
 from shoplens.plans import jobs
-from tests.oracle import check
+from tests.reference_sql import check
 
 CASES = [
     (jobs.weekday_seasonality, forecast.WEEKDAY_SEASONALITY_SQL),

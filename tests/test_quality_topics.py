@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import quality, topics
 from shoplens.plans import jobs
-from tests.oracle import check
+from tests.reference_sql import check
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
