@@ -514,14 +514,23 @@ def churn_feature_importance(spark: SparkSession, data_dir: str, model_type: str
 
 
 def churn_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                       model_type: str = "random_forest", rebalance_method: str = "smote") -> DataFrame:
-    """Train end to end, save the model and return the run report."""
+                       model_type: str = "random_forest", rebalance_method: str = "smote",
+                       report_dir: str | None = None) -> DataFrame:
+    """Train end to end, save the model and return the run report.
+
+    With ``report_dir`` the (section, name, value) report is also written
+    there as Parquet, replacing earlier output.
+    """
     dataset = _dataset(spark, data_dir)
     run = models.train_churn_model(dataset, model_type, rebalance_method,
                                    None if model_type == "boosted_trees" else "balanced")
     path = models.save_model(run.model, model_dir or models.model_folder(spark))
     saved = spark.createDataFrame([("artifact", "model_path", path)], "section string, name string, value string")
-    return models.run_report(spark, run, dataset).unionByName(saved)
+    report = models.run_report(spark, run, dataset).unionByName(saved)
+    if report_dir is None:
+        return report
+    report.write.mode("overwrite").parquet(report_dir)
+    return spark.read.parquet(report_dir)
 
 
 def churn_run_report(spark: SparkSession, data_dir: str, model_type: str = "random_forest") -> DataFrame:
