@@ -6,8 +6,7 @@ only fills in settings the jobs rely on when they are unset.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,27 +40,41 @@ def build_session(app_name: str = "shoplens", master: str | None = None, extra:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` of the session. When it is unset (a
-    local session, as in tests), a fresh folder is made and registered.
+    Read from ``spark.checkpoint.dir`` of the session. Where that is unset, a
+    folder under ``spark.sql.warehouse.dir`` serves, which all executors share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="shoplens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stages"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
+# Folders of intermediate tables that this process has named and not yet removed.
+_made: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's own tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """The path of a new sub-folder of the checkpoint folder for a job's own tables.
+
+    Nothing is created here; whoever writes to the path does that through Spark.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def drop_stages(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has made; returns how many folders went.
+
+    Call it once the results derived from them are written or collected:
+    DataFrames built on the deleted tables can no longer be read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    dropped = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        dropped += bool(path.getFileSystem(conf).delete(path, True))
+    return dropped
