@@ -7,16 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.exprs import materialize
 from shoplens.llm.batches import ROW
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.packing import pack_documents, packed_pieces
 from shoplens.llm.quality_rules import judge_documents
 from shoplens.llm.secret_scan import KINDS, scan_documents, span_count, span_text
 from shoplens.llm.shingle_join import near_duplicate_groups
+from shoplens.llm.url_filter import judge_urls, rule_table
+from shoplens.llm.warc import assemble_captures, read_archive, resolve_revisits, write_archive
+from shoplens.session import scratch_path
 
 # Texts of this many characters and more count as long-form.
 LONG_FORM = 5000
 
+# Which parts of the web may be used: host and start of the path.
+URL_RULES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -68,3 +77,17 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return packed_pieces(pack_documents(docs, tokenizer_file()))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, read these back, and tell how each page was stored."""
+    archive = scratch_path(spark, "web-archive")
+    write_archive(read_table(spark, data_dir, "pages"), archive)
+    captures = materialize(assemble_captures(read_archive(spark, archive, with_payload=False)), "captures")
+    return resolve_revisits(captures)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules and the link graph allow."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
