@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import materialize
 from shoplens.llm.batches import ROW
+from shoplens.llm.language_model import score_texts
 from shoplens.llm.mixing import mix_sources
+from shoplens.llm.neighbours import nearest_neighbours
 from shoplens.llm.packing import pack_documents, packed_pieces
+from shoplens.llm.quality_network import score_quality
 from shoplens.llm.quality_rules import judge_documents
 from shoplens.llm.secret_scan import KINDS, scan_documents, span_count, span_text
 from shoplens.llm.shingle_join import near_duplicate_groups
@@ -91,3 +94,34 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules and the link graph allow."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return judge_urls(pages, rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def key_remainder(key: str, parts: int) -> F.Column:
+    """Deals rows into equal parts by the CRC-32 of their key's text; a NULL key counts as empty text."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a language model of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = score_texts(docs, key_remainder("doc_id", 10) != 0)
+    return scores.select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), count=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").filter(key_remainder("doc_id", 3) != 1)
+    scored = score_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return scored.select(
+        f"{ROW}.doc_id", (key_remainder(f"{ROW}.doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -250,9 +250,9 @@ def nearest_neighbours(
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     asked = asked.select(
         "query_id", "vector", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long").alias("part"), size.alias("size"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("part"), size.alias("size"),
     )
-    spread = index.select("*", "shard.*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"))
+    spread = index.select("*", "shard.*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
     near = asked.groupBy("size", "part", "block").cogroup(spread.groupBy("size", "part", "block")).applyInArrow(
         _search_shard(count, beam), "query_id long, vec_id long, score double"
     )
