@@ -157,9 +157,9 @@ def monthly_ltv_cac(fact: DataFrame, spend: float = DEFAULT_SPEND) -> DataFrame:
         "customers",
         ratio("_net", "customers").alias("ltv"),
         cac.alias("cac"),
-        (ratio("_net", "customers") / cac).alias("ratio"),
+        ratio(ratio("_net", "customers"), cac).alias("ratio"),
         ratio(legacy, "customers").alias("ltv_legacy"),
-        (ratio(legacy, "customers") / cac).alias("ratio_legacy"),
+        ratio(ratio(legacy, "customers"), cac).alias("ratio_legacy"),
     )
 
 

@@ -86,15 +86,20 @@ def cancellation_columns(df: DataFrame) -> DataFrame:
     )
 
 
-# Feeds that may carry exact repeated rows, with the key on which equal rows
-# are copies of one record. Deduplicating on the key removes exactly the
+# The key on which equal rows of a feed are copies of one record. Deduplicating on the key removes exactly the
 # repeated rows, and unlike a distinct over all columns it lets Spark prune
-# columns a query never reads (review text, for one). The other feeds have a
-# unique key or no repeated row (as the feeds guarantee) and are passed through.
+# columns a query never reads (review text, for one). Customers, products,
+# sellers and categories hold each key once anyway; naming it tells Spark that
+# joining them never adds rows, so it leaves out the joins whose columns a
+# query does not use. Item lines have no repeated row and pass through.
 REPEATING_FEEDS = {
     "shop_orders": ("order_id",),
     "order_payments": ("order_id", "payment_sequential"),
     "order_reviews": ("order_id", "review_id"),
+    "shop_customers": ("customer_id",),
+    "products": ("product_id",),
+    "sellers": ("seller_id",),
+    "category_names": ("product_category_name",),
 }
 
 

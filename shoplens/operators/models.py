@@ -38,7 +38,7 @@ MODEL_TYPES = ("random_forest", "boosted_trees", "logistic")
 
 # Default forest depth: the deepest tree Spark grows is 30 levels; 20 keeps
 # memory per tree bounded on large training sets.
-FOREST_MAX_DEPTH = 20
+FOREST_MAX_DEPTH = 30
 
 # Hyper-parameter grids searched by grid_search, per model type.
 FOREST_GRID = {"numTrees": [50, 100, 200], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 4]}

@@ -155,7 +155,9 @@ def delivery_speed_bands(fact: DataFrame) -> DataFrame:
 
 
 def _pearson(x, y):
-    """Pearson r, NULL when fewer than two points or a spread is 0."""
+    """Pearson r over the rows where both values exist, NULL when fewer than two points or a spread is 0."""
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 

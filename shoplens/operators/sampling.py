@@ -169,9 +169,11 @@ def nearest_neighbours(minority: DataFrame, k: int, features=FEATURES, key: str
         .groupBy("x_id")
         .agg(F.max("_d2").alias("_bound2"), F.count(F.lit(1)).alias("_found"))
     )
-    # Rows that found fewer than k candidates search every slab.
-    lo = F.col("x_p") - F.sqrt(F.col("_bound2"))
-    hi = F.col("x_p") + F.sqrt(F.col("_bound2"))
+    # Rows that found fewer than k candidates search every slab. The reach is a little
+    # wider than the bound, so that rounding of the projection cannot hide a neighbour.
+    reach = F.sqrt(F.col("_bound2")) * (1 + 1e-6) + (1 + F.abs("x_p")) * 1e-9
+    lo = F.col("x_p") - reach
+    hi = F.col("x_p") + reach
     xb = xs.join(bound, "x_id", "left")
     full = (F.col("_found").isNull()) | (F.col("_found") < k)
     all_slabs = F.sequence(F.lit(0), F.lit(len(edges)))
@@ -183,7 +185,7 @@ def nearest_neighbours(minority: DataFrame, k: int, features=FEATURES, key: str
     pairs = (
         wide.join(ys, "y_slab")
         .filter(F.col("x_id") != F.col("y_id"))
-        .filter(full | (F.abs(F.col("y_p") - F.col("x_p")) <= F.sqrt(F.col("_bound2"))))
+        .filter(full | (F.abs(F.col("y_p") - F.col("x_p")) <= reach))
         .withColumn("_d2", _sq_dist(features))
     )
     ranked = pairs.withColumn("nb_rank", F.row_number().over(w)).filter(F.col("nb_rank") <= k)

@@ -35,6 +35,8 @@ def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     fact = load_fact(spark, data_dir)
     if output_dir is None:
+        if csv_dir is not None:
+            fact_store.write_fact_csv(fact, csv_dir)
         return fact
     fact_store.write_fact_parquet(fact, output_dir)
     stored = fact_store.read_fact(spark, output_dir)

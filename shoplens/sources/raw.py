@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read one raw table with its fixed schema.
 
     CSV feeds are read with a header, quoted multi-line fields and doubled-quote
-    escapes, and the usual missing-value tokens in text columns become NULL.
+    escapes. The usual missing-value tokens become NULL; blank text stays as it is.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
@@ -68,7 +68,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         cols = []
         for field in schema.fields:
             raw = F.col(field.name)
-            cleaned = F.when(F.trim(raw).isin(*MISSING_TOKENS), None).otherwise(raw)
+            cleaned = F.when(raw.isin(*MISSING_TOKENS), None).otherwise(raw)
             if field.dataType.typeName() == "string":
                 cols.append(cleaned.alias(field.name))
             else:
