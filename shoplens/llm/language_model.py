@@ -161,10 +161,13 @@ def _features(ids: np.ndarray) -> np.ndarray:
 
 
 def _class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    score = weights[rows[:, 0]] + weights[rows[:, 1]] + weights[rows[:, 2]]
-    score -= score.max(axis=1, keepdims=True)
+    score = weights.take(rows[:, 0], axis=0)
+    score += weights.take(rows[:, 1], axis=0)
+    score += weights.take(rows[:, 2], axis=0)
+    # Numpy reduces short rows slowly; columns and a product with ones are several times as fast.
+    score -= np.ascontiguousarray(score.T).max(axis=0)[:, None]
     np.exp(score, out=score)
-    score /= score.sum(axis=1, keepdims=True)
+    score /= score @ np.ones((CLASSES, 1), dtype=score.dtype)
     return score
 
 
@@ -183,14 +186,16 @@ def _train_part(weights: np.ndarray, classes: np.ndarray, rate: float):
                     near, hit = rows[at : at + STEP_TOKENS], target[at : at + STEP_TOKENS]
                     error = _class_probabilities(own, near)
                     error[np.arange(len(hit)), hit] -= 1
-                    flat = near.ravel()
-                    order = np.argsort(flat)
-                    flat = flat[order]
+                    # Slots fit 16 bits, which numpy sorts by radix.
+                    flat = near.ravel().astype(np.uint16)
+                    order = np.argsort(flat, kind="stable")
+                    flat = flat.take(order)
                     first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-                    step = np.add.reduceat(error[order // 3], first)
-                    touched = flat[first]
-                    power[touched] += (step**2).mean(axis=1)
-                    own[touched] -= rate * step / np.sqrt(power[touched])[:, None]
+                    step = np.add.reduceat(error.take(order // 3, axis=0), first)
+                    touched = flat.take(first).astype(np.int64)
+                    power[touched] += np.einsum("nc,nc->n", step, step) / CLASSES
+                    step *= (rate / np.sqrt(power.take(touched))).astype(np.float32)[:, None]
+                    own[touched] = own.take(touched, axis=0) - step
         change = ((own - weights) * used[:, None]).astype(np.float32)
         for shard in range(0, SLOTS, SHARD_ROWS):
             part = slice(shard, shard + SHARD_ROWS)
