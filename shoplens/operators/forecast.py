@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import CATEGORY, materialize, money_sum, top_k, with_scalars
+from shoplens.functions.exprs import CATEGORY, materialize, money_sum, month_of, top_k, with_scalars
 from shoplens.operators.fact import SALES_FACT_SQL
 from shoplens.operators.sales import WEEKDAY_NAMES, category_monthly_sales, daily_revenue
 from shoplens.operators.trends import trailing_mean
@@ -157,25 +157,30 @@ def _top_of(monthly: DataFrame, k: int) -> DataFrame:
     return top_k(per_cat, k, [F.col("_rows").desc(), F.col(CATEGORY).asc()]).select(CATEGORY, "rank")
 
 
-def demand_forecast_of(monthly: DataFrame, k: int = 5, horizon: int = 3) -> DataFrame:
-    """Category demand forecast from a (month, category, revenue, rows, ...) table."""
+def demand_forecast_of(monthly: DataFrame, k: int = 5, horizon: int = 3, by: tuple[str, ...] = ()) -> DataFrame:
+    """Category demand forecast from a (month, category, rows, ...) table.
+
+    ``by`` names further columns of the table that split each category; rows
+    where one of them is NULL get no forecast. The top categories and the
+    latest month are those of the whole table.
+    """
+    keys = [CATEGORY, *by]
     top = _top_of(monthly, k).select(CATEGORY)
-    ma = monthly.join(F.broadcast(top), CATEGORY, "left_semi").withColumn(
-        "ma3", trailing_mean("rows", ["month"], 3, [CATEGORY])
-    )
-    w_desc = Window.partitionBy(CATEGORY).orderBy(F.col("month").desc())
+    series = monthly.dropna(subset=list(by)) if by else monthly
+    ma = series.join(F.broadcast(top), CATEGORY, "left_semi").withColumn("ma3", trailing_mean("rows", ["month"], 3, keys))
+    w_desc = Window.partitionBy(*keys).orderBy(F.col("month").desc())
     ranked = ma.withColumn("_rd", F.row_number().over(w_desc)).withColumn(
-        "_months", F.count(F.lit(1)).over(Window.partitionBy(CATEGORY))
+        "_months", F.count(F.lit(1)).over(Window.partitionBy(*keys))
     )
     last3 = ranked.filter((F.col("_rd") <= 3) & (F.col("_months") >= 3))
-    per_cat = last3.groupBy(CATEGORY).agg(
+    per_series = last3.groupBy(*keys).agg(
         F.max(F.when(F.col("_rd") == 1, F.col("ma3"))).alias("base"),
         F.regr_slope(F.col("rows").cast("double"), (F.lit(3) - F.col("_rd")).cast("double")).alias("slope"),
     )
     latest = monthly.agg(F.max("month").alias("_m"))
-    rows = with_scalars(per_cat, latest).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    rows = with_scalars(per_series, latest).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return rows.select(
-        CATEGORY,
+        *keys,
         F.col("h").cast("int"),
         F.last_day(F.add_months(F.col("_m"), F.col("h"))).alias("month_end"),
         "base",
@@ -184,6 +189,63 @@ def demand_forecast_of(monthly: DataFrame, k: int = 5, horizon: int = 3) -> Data
     )
 
 
+def category_demand_forecast_by_state(fact: DataFrame, k: int = 5, horizon: int = 3) -> DataFrame:
+    """Demand forecast of the top k categories within each customer state."""
+    monthly = (
+        fact.filter(F.col(CATEGORY).isNotNull())
+        .groupBy(month_of().alias("month"), CATEGORY, "customer_state")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return demand_forecast_of(materialize(monthly, "state-demand"), k, horizon, ("customer_state",))
+
+
+def revenue_forecast_backtest(fact: DataFrame, horizon: int = 30, n_slope: int = 30) -> DataFrame:
+    """Hold the revenue forecast made at each past month-end against what followed.
+
+    An origin is the last observed date of a month with at least 7 observed
+    dates up to it and ``horizon`` days of data after it. Each origin's history
+    is a copy of the daily series up to it, so later purchases cannot enter.
+    """
+    daily = materialize(daily_revenue(fact).withColumn("revenue", F.col("revenue").cast("double")), "daily-revenue")
+    seen = daily.withColumn("_n", F.row_number().over(Window.orderBy("day")))
+    ends = seen.groupBy(F.trunc("day", "month").alias("month")).agg(F.max("day").alias("origin"), F.max("_n").alias("_n"))
+    last = daily.agg(F.max("day")).scalar()
+    ends = ends.filter((F.col("_n") >= 7) & (F.date_add("origin", horizon) <= last))
+    origins = ends.agg(F.collect_list("origin").alias("o"))
+    history = (
+        with_scalars(daily, origins)
+        .select("day", "revenue", F.explode("o").alias("origin"))
+        .filter(F.col("day") <= F.col("origin"))
+        .withColumn("_rd", F.row_number().over(Window.partitionBy("origin").orderBy(F.col("day").desc())))
+    )
+    fitted = history.groupBy("origin").agg(
+        F.avg(F.when(F.col("_rd") <= 7, F.col("revenue"))).alias("_m"),
+        F.stddev_samp("revenue").alias("_sd"),
+        F.coalesce(F.regr_slope(F.when(F.col("_rd") <= n_slope, F.col("revenue")), -F.col("_rd")), F.lit(0.0)).alias("_s"),
+    )
+    weekdays = history.groupBy("origin", _weekday_no(F.col("day")).alias("weekday_no")).agg(F.avg("revenue").alias("_w"))
+    factor = F.try_divide("_w", F.avg("_w").over(Window.partitionBy("origin")))
+    ahead = (
+        fitted.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("day", F.date_add("origin", F.col("h")))
+        .withColumn("weekday_no", _weekday_no(F.col("day")))
+        .join(weekdays.withColumn("_factor", factor), ["origin", "weekday_no"], "left")
+        .join(daily.withColumnRenamed("revenue", "_seen"), "day", "left")
+        .withColumn("forecast", F.col("_m") * F.col("_factor") + F.col("_s") * F.col("h"))
+    )
+    known = F.col("forecast").isNotNull()
+    error = F.abs(F.coalesce("_seen", F.lit(0.0)) - F.col("forecast"))
+    sums = ahead.groupBy("origin").agg(
+        F.count("forecast").cast("int").alias("days"),
+        F.sum("forecast").alias("forecast_total"),
+        F.sum(F.when(known, F.coalesce("_seen", F.lit(0.0)))).alias("actual_total"),
+        F.avg(error).alias("mae"),
+        F.avg((error <= F.lit(Z_95) * F.col("_sd")).cast("double")).alias("coverage"),
+    )
+    error_pct = F.try_divide(F.lit(100.0) * (F.col("forecast_total") - F.col("actual_total")), F.col("actual_total"))
+    return sums.select("origin", "days", "forecast_total", "actual_total", error_pct.alias("error_pct"), "mae", "coverage")
+
+
 def stock_recommendations(
     fact: DataFrame, lead: int = 15, safety: int = 7, k: int = 5, min_mean_rows: float = 10.0, min_revenue: float = 5000.0
 ) -> DataFrame:
@@ -329,3 +391,15 @@ SELECT product_category_name, variation, turnover, ideal_stock,
        CAST(row_number() OVER (ORDER BY abs(variation) DESC NULLS LAST, product_category_name) AS INTEGER) AS rank
 FROM v
 """
+
+CATEGORY_DEMAND_FORECAST_BY_STATE_SQL = SALES_FACT_SQL + _CATEGORY_DEMAND + """
+, sm AS (SELECT product_category_name, customer_state, month, CAST(count(*) AS DOUBLE) AS rows FROM fact
+         WHERE product_category_name IN (SELECT * FROM top) AND customer_state IS NOT NULL GROUP BY 1, 2, 3),
+sr AS (SELECT *, row_number() OVER (PARTITION BY product_category_name, customer_state ORDER BY month DESC) AS rd FROM sm),
+sf AS (SELECT product_category_name, customer_state, avg(rows) AS base, regr_slope(rows, 3 - rd) AS slope
+       FROM sr WHERE rd <= 3 GROUP BY 1, 2 HAVING count(*) = 3)
+SELECT product_category_name, customer_state, CAST(h AS INTEGER) AS h,
+       CAST(last_day(m + to_months(CAST(h AS INTEGER))) AS DATE) AS month_end, base, slope,
+       greatest(0.0, base + slope * h) AS forecast
+FROM sf, lm, range(1, 4) r(h)
+"""

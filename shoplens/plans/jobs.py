@@ -3,6 +3,12 @@
 Each job reads the raw feeds found under ``data_dir`` (one ``<table>.parquet``
 location per table), builds the sales table lazily and returns the analysis
 as a lazy DataFrame. Nothing is collected: the caller writes or shows it.
+
+In place of the folder, every job over the sales table also takes that table
+itself as a DataFrame. To start from the stored table, over one period only::
+
+    stored = fact_store.read_fact(spark, path, start="2018-01-01", end="2018-03-31")
+    jobs.overview_kpis(spark, stored)
 """
 
 from __future__ import annotations
@@ -13,15 +19,19 @@ from shoplens.functions.exprs import materialize
 from shoplens.operators import fact as fact_ops
 from pyspark.sql import functions as F
 
-from shoplens.operators import catalog, churn, customers, forecast, kpis, models, quality, reviews, sales, sampling, topics, trends
+from shoplens.operators import (
+    baskets, catalog, churn, customers, forecast, kpis, logistics, models, quality, reviews, sales, sampling, topics, trends,
+)
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
 from shoplens.sources import fact_store
 from shoplens.sources.raw import read_raw_tables, schema_violations
 
 
-def load_fact(spark: SparkSession, data_dir: str, before=fact_ops.DEFAULT_INGEST_CUTOFF) -> DataFrame:
-    """The sales table built from the raw feeds under ``data_dir``."""
+def load_fact(spark: SparkSession, data_dir: str | DataFrame, before=fact_ops.DEFAULT_INGEST_CUTOFF) -> DataFrame:
+    """The sales table built from the raw feeds under ``data_dir``; a sales table is returned as it is."""
+    if isinstance(data_dir, DataFrame):
+        return data_dir
     return fact_ops.build_sales_fact(read_raw_tables(spark, data_dir), before=before)
 
 
@@ -635,3 +645,39 @@ def review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per raw feed that break its fixed schema (a NULL in a required column)."""
     return schema_violations(read_raw_tables(spark, data_dir))
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, delivery days, late share and review score per seller."""
+    return logistics.seller_performance(load_fact(spark, data_dir))
+
+
+def state_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days and late share per customer state."""
+    return logistics.state_delivery_delay(load_fact(spark, data_dir))
+
+
+def shipping_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, freight, delivery days and late share per seller state and customer state."""
+    raw = read_raw_tables(spark, data_dir)
+    return logistics.shipping_lane_performance(fact_ops.build_sales_fact(raw), raw.geolocation)
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, payment value and revenue share per payment type and installment band."""
+    return baskets.payment_mix(load_fact(spark, data_dir))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories the same customers buy, with confidence and lift."""
+    return baskets.category_affinity(load_fact(spark, data_dir))
+
+
+def category_demand_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month demand forecast of the top categories within each customer state."""
+    return forecast.category_demand_forecast_by_state(load_fact(spark, data_dir))
+
+
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the thirty-day revenue forecast made at each past month-end."""
+    return forecast.revenue_forecast_backtest(load_fact(spark, data_dir))
