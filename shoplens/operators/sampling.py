@@ -8,16 +8,13 @@ window over the whole class.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import CUSTOMER, materialize
 from shoplens.functions.ranking import rank_within, seeded_uniform
 from shoplens.operators.churn import FEATURES
+from shoplens.operators.nearest import nearest_neighbours
 
 LABEL = "churn"
 
@@ -115,83 +112,6 @@ def undersample(train: DataFrame, seed: int = 42, method: str = "undersample", k
     return kept.drop("_u", "_rank")
 
 
-def _projected(minority: DataFrame, features) -> DataFrame:
-    """Minority rows with their coordinate along the first principal direction.
-
-    Projection onto a unit vector never increases distances, so any point
-    within distance d of x lies within d of x along this axis.
-    """
-    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(minority)
-    model = PCA(k=1, inputCol="_v", outputCol="_pc").fit(vec)
-    return model.transform(vec).withColumn("_p", vector_to_array("_pc")[0]).drop("_v", "_pc")
-
-
-def _sq_dist(features, a: str = "x_", b: str = "y_"):
-    total = F.lit(0.0)
-    for f in features:
-        d = F.col(f"{a}{f}") - F.col(f"{b}{f}")
-        total = total + d * d
-    return total
-
-
-def nearest_neighbours(minority: DataFrame, k: int, features=FEATURES, key: str = "_id", block: int = 256) -> DataFrame:
-    """Exact k nearest neighbours (Euclidean, self excluded) of every minority row.
-
-    Two passes, no all-pairs product. Pass 1 sorts rows into equal-frequency
-    slabs along the first principal direction and compares each row with the
-    rows of its own and adjacent slabs, which gives an upper bound ``d`` on
-    its k-th neighbour distance. Pass 2 compares each row with every row
-    whose projection lies within ``d`` of its own, a set that must contain
-    the true k nearest. Returns (``_id``, ``nb_rank`` 1..k, neighbour
-    features as ``y_<f>``), ties by neighbour id.
-    """
-    proj = _projected(minority, features)
-    n = proj.count()
-    slabs = max(1, math.ceil(n / block))
-    probs = [i / slabs for i in range(1, slabs)]
-    edges = sorted(set(proj.approxQuantile("_p", probs, 0.001))) if slabs > 1 else []
-    edge_arr = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
-    # slab = number of edges at or below the projection
-    slab_of = F.size(F.filter(edge_arr, lambda e: e <= F.col("_p")))
-    proj = proj.withColumn("_slab", slab_of.cast("int"))
-
-    xs = proj.select(F.col(key).alias("x_id"), F.col("_p").alias("x_p"), F.col("_slab").alias("x_slab"),
-                     *[F.col(f).cast("double").alias(f"x_{f}") for f in features])
-    ys = proj.select(F.col(key).alias("y_id"), F.col("_p").alias("y_p"), F.col("_slab").alias("y_slab"),
-                     *[F.col(f).cast("double").alias(f"y_{f}") for f in features])
-
-    near = xs.withColumn("y_slab", F.explode(F.array(F.col("x_slab") - 1, F.col("x_slab"), F.col("x_slab") + 1)))
-    cand = near.join(ys, "y_slab").filter(F.col("x_id") != F.col("y_id")).withColumn("_d2", _sq_dist(features))
-    w = Window.partitionBy("x_id").orderBy(F.col("_d2"), F.col("y_id"))
-    bound = (
-        cand.withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") <= k)
-        .groupBy("x_id")
-        .agg(F.max("_d2").alias("_bound2"), F.count(F.lit(1)).alias("_found"))
-    )
-    # Rows that found fewer than k candidates search every slab. The reach is a little
-    # wider than the bound, so that rounding of the projection cannot hide a neighbour.
-    reach = F.sqrt(F.col("_bound2")) * (1 + 1e-6) + (1 + F.abs("x_p")) * 1e-9
-    lo = F.col("x_p") - reach
-    hi = F.col("x_p") + reach
-    xb = xs.join(bound, "x_id", "left")
-    full = (F.col("_found").isNull()) | (F.col("_found") < k)
-    all_slabs = F.sequence(F.lit(0), F.lit(len(edges)))
-    span = F.sequence(
-        F.size(F.filter(edge_arr, lambda e: e <= lo)).cast("int"),
-        F.size(F.filter(edge_arr, lambda e: e <= hi)).cast("int"),
-    )
-    wide = xb.withColumn("y_slab", F.explode(F.when(full, all_slabs).otherwise(span)))
-    pairs = (
-        wide.join(ys, "y_slab")
-        .filter(F.col("x_id") != F.col("y_id"))
-        .filter(full | (F.abs(F.col("y_p") - F.col("x_p")) <= reach))
-        .withColumn("_d2", _sq_dist(features))
-    )
-    ranked = pairs.withColumn("nb_rank", F.row_number().over(w)).filter(F.col("nb_rank") <= k)
-    return ranked.select(F.col("x_id").alias(key), "nb_rank", *[f"y_{f}" for f in features])
-
-
 def smote(train: DataFrame, k: int = 5, seed: int = 42, features=FEATURES, key: str = CUSTOMER) -> DataFrame:
     """Add synthetic minority rows between minority neighbours until classes balance.
 
@@ -210,8 +130,7 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, features=FEATURES, key:
     k_eff = min(k, n_min - 1)
     mino = train.filter(F.col(LABEL) == minority).withColumn("_id", F.col(key))
     mino = mino.withColumn("_u", seeded_uniform(seed, key))
-    # The minority rows feed several passes (projection, slab edges, neighbour
-    # search, sample seeds); checkpoint them once.
+    # The minority rows feed the neighbour search and the sample seeds: write them once.
     mino = materialize(rank_within(mino, [LABEL], "_u", key, name="_turn"), "smote-minority")
     per_row = needed // n_min
     extra = needed % n_min

@@ -172,6 +172,37 @@ def test_nearest_neighbours_match_brute_force(spark):
         assert [nb[x][i] for i in range(1, 6)] == expected
 
 
+def _rows(spark, minority, majority):
+    """Made-up customers: the given minority points, and ``majority`` distinct others."""
+    rows = [(f"m{i:04d}", 1, *[float(v) for v in p]) for i, p in enumerate(minority)]
+    rows += [(f"z{i:04d}", 0, *[float(i + j) for j in range(len(FEATURES))]) for i in range(majority)]
+    schema = "customer_unique_id string, churn int, " + ", ".join(f"{f} double" for f in FEATURES)
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("minority", [
+    [[0.1 * j for j in range(8)], [0.3 * j + 1 / 3 for j in range(8)]],
+    [[i / 7] * 8 for i in range(50)],
+    [[1.0] * 8 for _ in range(40)] + [[i / 3] + [0.0] * 7 for i in range(5)],
+], ids=["two points", "points on a line", "mostly equal points"])
+def test_smote_balances_odd_minorities(spark, minority):
+    for seed in (1, 2, 3):
+        out = sampling.smote(_rows(spark, minority, 200), seed=seed)
+        assert {r["churn"]: r["count"] for r in out.groupBy("churn").count().collect()} == {0: 200, 1: 200}
+
+
+def test_nearest_neighbours_with_ties_match_brute_force(spark):
+    points = [[i % 7, i % 5, i % 3, 0, 0, 0, 0, 0] for i in range(600)]
+    data = _rows(spark, points, 0).withColumn("_id", F.col("customer_unique_id"))
+    got = {}
+    for r in sampling.nearest_neighbours(data.select("_id", *FEATURES), 5, block=16).collect():
+        got.setdefault(r["_id"], {})[r["nb_rank"]] = [r[f"y_{f}"] for f in FEATURES]
+    assert len(got) == 600
+    for i in range(0, 600, 29):
+        order = sorted((sum((a - b) ** 2 for a, b in zip(points[i], p)), j) for j, p in enumerate(points) if j != i)
+        assert [got[f"m{i:04d}"][n] for n in range(1, 6)] == [points[j] for _, j in order[:5]]
+
+
 def test_undersample_balances_classes(spark):
     out = sampling.undersample(_table(spark), seed=42)
     counts = {r["churn"]: r["count"] for r in out.groupBy("churn").count().collect()}
