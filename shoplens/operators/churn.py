@@ -222,14 +222,17 @@ def _customer_spans(fact: DataFrame, cutoff) -> DataFrame:
 def monthly_churn(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Churners per month of their last purchase over distinct customers of that month.
 
+    Months with purchases by the cutoff are listed; the cutoff's own month counts
+    all its customers, those after the cutoff included.
     Both counts come from one per-(customer, month) table, materialised once.
     """
     c = ts_literal(cutoff)
     months = materialize(_customer_months(fact, cutoff))
     per_month = (
-        months.filter(F.col("_first") <= c)
-        .groupBy("month")
-        .agg(F.count_if(F.col(CUSTOMER).isNotNull()).alias("customers"))
+        months.groupBy("month")
+        .agg(F.count_if(F.col(CUSTOMER).isNotNull()).alias("customers"), F.min("_first").alias("_first"))
+        .filter(F.col("_first") <= c)
+        .drop("_first")
     )
     churners = (
         _spans_of(months, cutoff)
@@ -357,7 +360,7 @@ _SPANS = f"""
 
 _MONTHLY_CHURN = _SPANS + f"""
 , pm AS (SELECT month, count(DISTINCT customer_unique_id) AS customers FROM fact
-         WHERE order_purchase_timestamp <= {_CUT} GROUP BY month),
+         GROUP BY month HAVING min(order_purchase_timestamp) <= {_CUT}),
 ch AS (SELECT CAST(date_trunc('month', lb) AS DATE) AS month, count(*) AS churners FROM sp WHERE churn = 1 GROUP BY 1),
 mc AS (SELECT pm.month, customers, CAST(coalesce(churners, 0) AS BIGINT) AS churners,
               coalesce(churners, 0) / nullif(customers, 0) AS churn_rate FROM pm LEFT JOIN ch USING (month))

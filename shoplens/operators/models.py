@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.exprs import CUSTOMER, materialize
 from shoplens.functions.ranking import rank_within, seeded_uniform
 from shoplens.operators import metrics as M
-from shoplens.operators.churn import FEATURES
+from shoplens.operators.churn import FEATURES, ZERO_FILLED
 from shoplens.operators.sampling import (
     LABEL,
     apply_standardizer,
@@ -36,8 +36,7 @@ from shoplens.operators.sampling import (
 
 MODEL_TYPES = ("random_forest", "boosted_trees", "logistic")
 
-# Default forest depth: the deepest tree Spark grows is 30 levels; 20 keeps
-# memory per tree bounded on large training sets.
+# Default forest depth: the deepest tree Spark grows.
 FOREST_MAX_DEPTH = 30
 
 # Hyper-parameter grids searched by grid_search, per model type.
@@ -78,9 +77,21 @@ def make_classifier(model_type: str, weighted: bool, train_weight_sum: float | N
     return est
 
 
-def scoring_pipeline(stats: dict[str, tuple[float, float]], classifier_model) -> PipelineModel:
-    """Standardise with the training statistics, assemble in fixed order, classify."""
-    z = ", ".join(f"(CAST({f} AS DOUBLE) - {m!r}) / {s!r} AS {_z(f)}" for f, (m, s) in stats.items())
+def fit_fills(train: DataFrame) -> dict[str, float]:
+    """What replaces a missing feature: 0 for spread and cancel rate, else the mean of the training rows."""
+    row = train.agg(*[F.coalesce(F.avg(F.col(f).cast("double")), F.lit(0.0)).alias(f) for f in FEATURES]).first()
+    return {f: 0.0 if f in ZERO_FILLED else float(row[f]) for f in FEATURES}
+
+
+def fill_features(rows: DataFrame, fills: dict[str, float]) -> DataFrame:
+    return rows.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(v)) for f, v in fills.items()})
+
+
+def scoring_pipeline(stats: dict[str, tuple[float, float]], classifier_model, fills: dict[str, float]) -> PipelineModel:
+    """Impute and standardise with the training statistics, assemble in fixed order, classify."""
+    z = ", ".join(
+        f"(coalesce(CAST({f} AS DOUBLE), {fills[f]!r}D) - {m!r}) / {s!r} AS {_z(f)}" for f, (m, s) in stats.items()
+    )
     return PipelineModel(
         stages=[
             SQLTransformer(statement=f"SELECT *, {z} FROM __THIS__"),
@@ -142,12 +153,14 @@ def train_churn_model(
         raise ValueError(f"unknown model type: {model_type}; expected one of {MODEL_TYPES}")
     split = materialize(stratified_split(dataset, test_size, seed), "churn-split")
     train = split.filter(F.col("split") == "train")
+    fills = fit_fills(train)
+    train = fill_features(train, fills)
     stats = fit_standardizer(train)
     train_std = apply_standardizer(train, stats).select(CUSTOMER, LABEL, *FEATURES)
     # Tree and linear fits read their input several times: cut the lineage here.
     balanced = materialize(rebalance(train_std, rebalance_method, seed), "churn-train")
     classifier = fit_model(balanced, model_type, class_weight, **params)
-    model = scoring_pipeline(stats, classifier)
+    model = scoring_pipeline(stats, classifier, fills)
     test_scored = score(model, split.filter(F.col("split") == "test"))
     settings = {
         "model_type": model_type,
@@ -157,7 +170,7 @@ def train_churn_model(
         "seed": str(seed),
         **{k: str(v) for k, v in params.items()},
     }
-    return TrainingRun(model, classifier, stats, settings, split, test_scored)
+    return TrainingRun(model, classifier, stats, settings, split, test_scored, extra={"fills": fills})
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -223,7 +236,7 @@ def cross_validate(
 ) -> DataFrame:
     """k-fold stratified cross-validation on the training split, then a refit on all of it.
 
-    Standardisation and rebalancing are fitted inside each fold on that
+    Imputation, standardisation and rebalancing are fitted inside each fold on that
     fold's training rows only. Returns (metric, mean, std) with the
     population std over folds, plus the refit's test-set scores as metric
     rows prefixed ``refit_``.
@@ -234,10 +247,12 @@ def cross_validate(
     for k in range(folds):
         fit_rows = train.filter(F.col("fold") != k)
         held = train.filter(F.col("fold") == k)
+        fills = fit_fills(fit_rows)
+        fit_rows = fill_features(fit_rows, fills)
         stats = fit_standardizer(fit_rows)
         std = apply_standardizer(fit_rows, stats).select(CUSTOMER, LABEL, *FEATURES)
         clf = fit_model(materialize(rebalance(std, rebalance_method, seed), "churn-fold-train"), model_type, class_weight, **params)
-        per_fold.append(_fold_metrics(score(scoring_pipeline(stats, clf), held)))
+        per_fold.append(_fold_metrics(score(scoring_pipeline(stats, clf, fills), held)))
     run = train_churn_model(dataset, model_type, rebalance_method, class_weight, 0.3, seed, **params)
     refit = _fold_metrics(run.test_scored)
     rows = []
@@ -311,6 +326,7 @@ def run_report(spark: SparkSession, run: TrainingRun, dataset: DataFrame) -> Dat
     """
     from shoplens.operators.churn import pearson
 
+    dataset = fill_features(dataset, run.extra["fills"])
     parts = [spark.createDataFrame([("settings", k, v) for k, v in run.settings.items()], "section string, name string, value string")]
     balance = dataset.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
     parts.append(balance.select(F.lit("class_balance").alias("section"),

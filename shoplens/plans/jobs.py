@@ -24,6 +24,7 @@ from shoplens.operators import (
 )
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
+from shoplens.session import scratch_path
 from shoplens.sources import fact_store
 from shoplens.sources.raw import read_raw_tables, schema_violations
 
@@ -36,19 +37,22 @@ def load_fact(spark: SparkSession, data_dir: str | DataFrame, before=fact_ops.DE
 
 
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                     csv_dir: str | None = None) -> DataFrame:
-    """The wide sales table: order x item line x payment x review.
-
-    With ``output_dir`` the table is written there as Parquet partitioned by
-    purchase month (and, with ``csv_dir``, as CSV with a header), replacing
-    earlier output, and the stored table is returned.
+                     csv_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """Build and store the wide sales table: order x item line x payment x review.
+
+    Writes the table as Parquet partitioned by purchase month, the same rows as
+    CSV with a header, and a report of the rows per feed that break its schema,
+    each replacing earlier output, and returns the stored table. With no
+    ``output_dir`` all three go to new folders in the shared checkpoint folder;
+    with one, CSV and report are written only where a folder is named.
     """
-    fact = load_fact(spark, data_dir)
     if output_dir is None:
-        if csv_dir is not None:
-            fact_store.write_fact_csv(fact, csv_dir)
-        return fact
-    fact_store.write_fact_parquet(fact, output_dir)
+        output_dir = scratch_path(spark, "sales-table")
+        csv_dir = csv_dir or scratch_path(spark, "sales-table-csv")
+        report_dir = report_dir or scratch_path(spark, "schema-violations")
+    if report_dir is not None:
+        schema_violations(read_raw_tables(spark, data_dir)).write.mode("overwrite").parquet(report_dir)
+    fact_store.write_fact_parquet(load_fact(spark, data_dir), output_dir)
     stored = fact_store.read_fact(spark, output_dir)
     if csv_dir is not None:
         fact_store.write_fact_csv(stored, csv_dir)
@@ -455,6 +459,12 @@ def _dataset(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) ->
     return materialize(churn.churn_dataset(load_fact(spark, data_dir), cutoff), "churn-dataset")
 
 
+def _churn_rows(spark: SparkSession, data_dir: str, cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
+    """Churn features and labels with missing values, which training fills from its own rows."""
+    table = churn.churn_table(load_fact(spark, data_dir), cutoff)
+    return materialize(table.select("customer_unique_id", "churn", *churn.FEATURES), "churn-rows")
+
+
 def _standardized_train(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
     split = sampling.stratified_split(_dataset(spark, data_dir), test_size, seed)
     std = sampling.standardized_features(split)
@@ -491,7 +501,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str, model_type: str = "random_forest", **kw) -> models.TrainingRun:
     class_weight = kw.pop("class_weight", None if model_type == "boosted_trees" else "balanced")
-    return models.train_churn_model(_dataset(spark, data_dir), model_type, class_weight=class_weight, **kw)
+    return models.train_churn_model(_churn_rows(spark, data_dir), model_type, class_weight=class_weight, **kw)
 
 
 def churn_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,7 +522,7 @@ def churn_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_cross_validation(spark: SparkSession, data_dir: str, model_type: str = "random_forest", folds: int = 5) -> DataFrame:
     """Stratified k-fold cross-validation of a churn model, then a refit."""
     class_weight = None if model_type == "boosted_trees" else "balanced"
-    return models.cross_validate(_dataset(spark, data_dir), model_type, "smote", class_weight, folds)
+    return models.cross_validate(_churn_rows(spark, data_dir), model_type, "smote", class_weight, folds)
 
 
 def churn_grid_search(spark: SparkSession, data_dir: str, model_type: str = "logistic", folds: int = 5) -> DataFrame:
@@ -527,15 +537,17 @@ def churn_feature_importance(spark: SparkSession, data_dir: str, model_type: str
 
 def churn_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                        model_type: str = "random_forest", rebalance_method: str = "smote",
-                       report_dir: str | None = None) -> DataFrame:
+                       report_dir: str | None = None, cutoff=churn.DEFAULT_CUTOFF, test_size: float = 0.3,
+                       class_weight: str | None = "balanced", seed: int = 42) -> DataFrame:
     """Train end to end, save the model and return the run report.
 
+    Boosted trees take no class weights.
     With ``report_dir`` the (section, name, value) report is also written
     there as Parquet, replacing earlier output.
     """
-    dataset = _dataset(spark, data_dir)
+    dataset = _churn_rows(spark, data_dir, cutoff)
     run = models.train_churn_model(dataset, model_type, rebalance_method,
-                                   None if model_type == "boosted_trees" else "balanced")
+                                   None if model_type == "boosted_trees" else class_weight, test_size, seed)
     path = models.save_model(run.model, model_dir or models.model_folder(spark))
     saved = spark.createDataFrame([("artifact", "model_path", path)], "section string, name string, value string")
     report = models.run_report(spark, run, dataset).unionByName(saved)
@@ -547,15 +559,17 @@ def churn_training_run(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def churn_run_report(spark: SparkSession, data_dir: str, model_type: str = "random_forest") -> DataFrame:
     """(section, name, value) report of a training run."""
-    dataset = _dataset(spark, data_dir)
+    dataset = _churn_rows(spark, data_dir)
     run = models.train_churn_model(dataset, model_type, "smote", None if model_type == "boosted_trees" else "balanced")
     return models.run_report(spark, run, dataset)
 
 
 def churn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                  cutoff=churn.DEFAULT_CUTOFF) -> DataFrame:
-    """Score every customer active by the cutoff with a saved model.
+                  cutoff=churn.DEFAULT_CUTOFF, output_dir: str | None = None) -> DataFrame:
+    """Score every customer active by the cutoff with a saved model and store the scores.
 
+    The table goes to ``output_dir``, replacing earlier output, or to a new
+    folder in the shared checkpoint folder; the stored table is returned.
     With no ``model_dir`` a model is trained and saved first; with one, the
     model stored there is loaded and a missing model fails clearly.
     """
@@ -563,7 +577,10 @@ def churn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = No
     if model_dir is None:
         model_dir = models.save_model(models.train_churn_model(dataset).model, models.model_folder(spark))
     model = models.require_model(model_dir)
-    return models.score(model, dataset).select("customer_unique_id", "probability", "prediction", "risk", "churn")
+    scored = models.score(model, dataset).select("customer_unique_id", "probability", "prediction", "risk", "churn")
+    output_dir = output_dir or scratch_path(spark, "churn-scores")
+    scored.write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 def churn_model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -622,24 +639,24 @@ def simulated_order_flags(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return quality.simulated_order_flags(load_fact(spark, data_dir), seed)
 
 
-def dashboard_strategy_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_strategy_page(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Strategy page: forecasts, stock advice, seasonality and category profit."""
-    return pages.strategy_page(load_fact(spark, data_dir))
+    return pages.strategy_page(kpis.date_range_filter(load_fact(spark, data_dir), start, end))
 
 
-def dashboard_acquisition_page(spark: SparkSession, data_dir: str, spend: float = 50000.0) -> DataFrame:
+def dashboard_acquisition_page(spark: SparkSession, data_dir: str, spend: float = 50000.0, start=None, end=None) -> DataFrame:
     """Acquisition page: customers, repurchase, unit economics, LTV/CAC and funnel."""
-    return pages.acquisition_page(load_fact(spark, data_dir), spend)
+    return pages.acquisition_page(kpis.date_range_filter(load_fact(spark, data_dir), start, end), spend)
 
 
-def dashboard_products_page(spark: SparkSession, data_dir: str, categories="all") -> DataFrame:
+def dashboard_products_page(spark: SparkSession, data_dir: str, categories="all", start=None, end=None) -> DataFrame:
     """Products page: rankings, scorecard, price distribution, top products and segments."""
-    return pages.products_page(load_fact(spark, data_dir), categories)
+    return pages.products_page(kpis.date_range_filter(load_fact(spark, data_dir), start, end), categories)
 
 
-def review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_analysis(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Review text job: buckets, word counts, weights, topics, phrases and text metrics."""
-    return pages.review_analysis(load_fact(spark, data_dir))
+    return pages.review_analysis(kpis.date_range_filter(load_fact(spark, data_dir), start, end))
 
 
 def raw_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -681,3 +698,33 @@ def category_demand_forecast_by_state(spark: SparkSession, data_dir: str) -> Dat
 def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the thirty-day revenue forecast made at each past month-end."""
     return forecast.revenue_forecast_backtest(load_fact(spark, data_dir))
+
+
+def dashboard_behavior_page(spark: SparkSession, data_dir: str, start=None, end=None,
+                            output_dir: str | None = None) -> DataFrame:
+    """Customer behaviour page: headline measures, scores, correlations and review text.
+
+    The words, word weights and topics per sentiment bucket are stored as the
+    tables top_words, term_weights and topics under ``output_dir`` (default: a
+    new folder in the shared checkpoint folder).
+    """
+    fact = pages.materialise(kpis.date_range_filter(load_fact(spark, data_dir), start, end))
+    output_dir = output_dir or scratch_path(spark, "behavior-page")
+    for name, table in pages.review_word_tables(fact).items():
+        table.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+    return pages.behavior_page(fact)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, period: str = "365", store_dir: str | None = None,
+                      output_dir: str | None = None) -> DataFrame:
+    """Store every table behind the dashboard pages for one period preset and count their rows.
+
+    Starts from the sales table stored in ``store_dir``, which is built first
+    if there is none, and reads only the months of the period. Each result
+    goes to ``<output_dir>/<page>/<result>`` and replaces that of an earlier run.
+    """
+    store_dir = store_dir or scratch_path(spark, "sales-table")
+    output_dir = output_dir or scratch_path(spark, "dashboard")
+    if not fact_store.is_stored(spark, store_dir):
+        build_sales_fact(spark, data_dir, store_dir)
+    return pages.refresh_pages(fact_store.read_period(spark, store_dir, period), output_dir)

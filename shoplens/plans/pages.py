@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.exprs import materialize
-from shoplens.operators import catalog, customers, forecast, reviews, topics
+from shoplens.operators import catalog, customers, forecast, kpis, reviews, sales, topics
 
 PAGE_SCHEMA = "section string, item string, metric string, value double, text string"
 
@@ -112,3 +112,71 @@ def review_analysis(fact: DataFrame) -> DataFrame:
         long_form(topics.topics_lda(tokens), "topics_lda", ["bucket", "topic", "rank"]),
         long_form(topics.topics_nmf(tokens), "topics_nmf", ["bucket", "topic", "rank"]),
     ])
+
+
+def review_word_tables(fact: DataFrame) -> dict[str, DataFrame]:
+    """Frequent words, word weights and topics per sentiment bucket."""
+    tokens = materialize(reviews.review_tokens(fact), "review-tokens")
+    return {
+        "top_words": reviews.top_review_words(fact),
+        "term_weights": reviews.review_term_weights(fact),
+        "topics": topics.topics_lda(tokens),
+    }
+
+
+def behavior_page(fact: DataFrame) -> DataFrame:
+    """(section, item, value) rows of the customer behaviour page; expects a stored sales table."""
+
+    def cells(table: DataFrame, section: str, *names: str) -> DataFrame:
+        pairs = [F.struct(F.lit(n).alias("item"), F.col(n).cast("double").alias("value")) for n in names]
+        return table.select(F.lit(section).alias("section"), F.inline(F.array(*pairs)))
+
+    def series(table: DataFrame, section: str, item, value: str) -> DataFrame:
+        return table.select(F.lit(section).alias("section"), item.alias("item"), F.col(value).cast("double").alias("value"))
+
+    text = materialize(reviews.review_text_metrics(fact), "review-metrics")
+    second = customers.time_to_second_purchase(fact).withColumnRenamed("avg_days", "avg_days_to_second")
+    place = F.concat_ws("/", "bucket", "polarity", "aspect")
+    return _page([
+        cells(kpis.business_kpis(fact), "headline", "abandonment_rate", "csat", "average_ticket", "avg_delivery_time"),
+        cells(customers.repurchase_rate(fact), "headline", "repurchase_rate"),
+        cells(second, "headline", "avg_days_to_second"),
+        cells(sales.customer_behavior_insights(fact), "headline", "latest_mean", "latest_std"),
+        series(sales.monthly_satisfaction(fact), "monthly_score", F.date_format("month", "yyyy-MM"), "mean_score"),
+        series(sales.score_distribution(fact), "score_share", F.col("review_score").cast("string"), "share"),
+        cells(sales.score_correlations(fact), "correlation", "r_price", "r_customers"),
+        series(text, "review_rows", F.col("bucket"), "rows"),
+        series(text, "review_length", F.col("bucket"), "avg_length"),
+        series(text, "review_share", F.col("bucket"), "share"),
+        series(reviews.review_phrase_mentions(fact), "mentions", place, "mentions"),
+    ])
+
+
+# The results behind each dashboard page that follows the chosen period.
+PAGE_RESULTS = {
+    "overview": (kpis.business_kpis, kpis.improvement_opportunities, sales.revenue_by_period),
+    "strategy": (
+        forecast.revenue_forecast, forecast.category_demand_forecast, forecast.stock_recommendations, catalog.category_profit,
+    ),
+    "acquisition": (
+        customers.acquisition_retention_kpis, customers.new_customers_by_month, customers.returning_customers_by_month,
+        customers.monthly_ltv_cac, customers.order_funnel,
+    ),
+    "behavior": (
+        sales.monthly_satisfaction, sales.score_distribution, reviews.review_phrase_mentions, reviews.review_text_metrics,
+    ),
+    "products": (catalog.popular_categories, catalog.category_scorecard, catalog.top_products, catalog.product_segments),
+}
+
+
+def refresh_pages(fact: DataFrame, output_dir: str) -> DataFrame:
+    """Write every result of PAGE_RESULTS as a table of its own; returns page, result and rows."""
+    written = []
+    for page, results in PAGE_RESULTS.items():
+        for compute in results:
+            name = "overview_kpis" if compute is kpis.business_kpis else compute.__name__
+            path = f"{output_dir}/{page}/{name}"
+            compute(fact).write.mode("overwrite").parquet(path)
+            stored = fact.sparkSession.read.parquet(path)
+            written.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(page).alias("page"), F.lit(name).alias("result"), "rows"))
+    return _page(written)
