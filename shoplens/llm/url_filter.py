@@ -3,7 +3,8 @@
 Rules name a host and the start of a path. Pages that no rule fits are judged
 by their host: trust spreads from hosts with allowed pages along their links,
 and distrust spreads from hosts with blocked pages to the hosts that link to
-them. Both are personalised PageRank, computed over the table of host links.
+them. Both are random walks with restarts, as in personalised PageRank,
+computed over the table of host links.
 """
 
 from __future__ import annotations
@@ -53,18 +54,27 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int = 30, tolerance: float = 1e-6) -> DataFrame:
-    """Personalised PageRank of trust along links and of distrust against them.
-
-    ``seeds`` has host, trust and distrust (0 to 1 each). Each step passes on
-    ``damping`` of a host's score, split by number of links; what a host
-    without links would pass on is lost. Stops after ``steps`` or once a step
-    moves less than ``tolerance`` in total. Returns host, trust, distrust.
+    """Trust along links and distrust against them, on the scale of the seeds.
+
+    ``seeds`` has host, trust and distrust (0 to 1 each, together at most 1).
+    A host's trust is its seed and ``damping`` of what the hosts that link to it
+    pass on, each splitting its trust by number of links; what a host without
+    links would pass on is lost. Its distrust is the chance to meet a blocked
+    page from one of its pages: an allowed or blocked page ends the walk, any
+    other goes on with chance ``damping`` along one of the host's links. So
+    only hosts that can be reached from a host count for its distrust, however
+    many others link to them. Stops after ``steps`` or once a step moves less
+    than ``tolerance`` in total. Returns host, trust, distrust.
     """
-    forward = links.select(F.lit("trust").alias("kind"), "source", "target", "links")
-    backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    edges = forward.unionByName(backward)
-    total = edges.groupBy("kind", "source").agg(F.sum("links").alias("total"))
-    edges = materialize(edges.join(total, ["kind", "source"]).withColumn("part", damping * F.col("links") / F.col("total")).drop("links", "total"), "host-links")
+    total = links.groupBy("source").agg(F.sum("links").alias("total"))
+    undecided = seeds.select(F.col("host").alias("source"), (1 - F.col("trust") - F.col("distrust")).alias("undecided"))
+    parts = links.join(total, "source").join(undecided, "source", "left").withColumn("part", damping * F.col("links") / F.col("total"))
+    forward = parts.select(F.lit("trust").alias("kind"), "source", "target", "part")
+    backward = parts.select(
+        F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"),
+        (F.col("part") * F.coalesce("undecided", F.lit(1.0))).alias("part"),
+    )
+    edges = materialize(forward.unionByName(backward), "host-links")
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
     start = materialize(start.filter("score > 0"), "host-seeds")
     scores = start
@@ -72,8 +82,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, step
         passed = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["source"])).select(
             F.col("target").alias("host"), scores["kind"], (F.col("score") * F.col("part")).alias("score")
         )
-        own = start.withColumn("score", F.col("score") * (1 - damping))
-        after = materialize(passed.unionByName(own).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host-scores")
+        after = materialize(passed.unionByName(start.select("host", "kind", "score")).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host-scores")
         moved = after.unionByName(scores.withColumn("score", -F.col("score"))).groupBy("host", "kind").agg(F.sum("score").alias("d"))
         scores = after
         if (moved.agg(F.sum(F.abs("d"))).first()[0] or 0) < tolerance:

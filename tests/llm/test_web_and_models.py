@@ -53,28 +53,49 @@ def test_url_rules_and_link_graph(spark):
     judged = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
     assert {k: (r["rule"], r["verdict"]) for k, r in judged.items()} == {
         1: ("good.org/bad", "block"), 2: ("org/", "allow"), 3: ("evil.com/", "block"), 4: (None, "allow"), 5: (None, "allow"),
-        6: (None, "allow"), 7: (None, "allow"),
+        6: (None, "block"), 7: (None, "allow"),
     }
     assert (judged[1]["host"], judged[1]["path"], judged[7]["path"]) == ("x.good.org", "/bad/1", "")
 
 
+def test_verdicts_by_links_depend_only_on_where_a_host_leads(spark):
+    rules = rule_table(spark, {"evil.com/": "block", "mixed.org/ads": "block", "mixed.org/spam": "block", "fair.org/ads": "block"})
+    to = '<a href="http://{}/">x</a>'.format
+    rows = [
+        ("http://evil.com/", ""), ("http://mixed.org/ads", ""), ("http://mixed.org/spam", ""), ("http://mixed.org/other", ""),
+        ("http://fair.org/ads", ""), ("http://fair.org/a", ""), ("http://fair.org/b", ""),
+    ]
+    farms = [(f"http://farm{i}.net/", to("evil.com")) for i in range(5)]
+    most = [("http://list.net/", to("evil.com") + to("one.net") + to("two.net"))]
+
+    def blocked(pages):
+        judged = judge_urls(spark.createDataFrame(pages, "url string, html string"), rules)
+        return {r["url"] for r in judged.filter("verdict = 'block' and rule is null").collect()}
+
+    assert blocked(rows) == {"http://mixed.org/other"}
+    assert blocked([*rows, ("http://one.net/", to("two.net"))]) == {"http://mixed.org/other"}
+    assert blocked(rows + farms + most) == {"http://mixed.org/other", *(url for url, _ in farms)}
+
+
 def test_trust_equals_a_dense_power_iteration(spark):
     links = {("a", "b"): 2, ("b", "c"): 1, ("c", "a"): 1, ("a", "d"): 1}
     names = "abcd"
     move = np.zeros((4, 4))
     for (s, t), n in links.items():
         move[names.index(t), names.index(s)] = n
+    move /= np.maximum(move.sum(axis=0), 1e-9)
+    trust, distrust = np.array([0.5, 0, 0, 0]), np.array([0.25, 0, 0, 1.0])
     expected = []
-    for step, seed in ((move, np.array([1.0, 0, 0, 0])), (move.T, np.array([0, 0, 0, 1.0]))):
-        step, score = step / np.maximum(step.sum(axis=0), 1e-9), seed
-        for _ in range(60):
-            score = 0.15 * seed + 0.85 * step @ score
+    for step, seed in ((move, trust), (move.T * (1 - trust - distrust)[:, None], distrust)):
+        score = seed
+        for _ in range(12):
+            score = seed + 0.85 * step @ score
         expected.append(score)
-    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("d", 0.0, 1.0)], "host string, trust double, distrust double")
+    seeds = spark.createDataFrame([("a", 0.5, 0.25), ("d", 0.0, 1.0)], "host string, trust double, distrust double")
     table = spark.createDataFrame([(s, t, n) for (s, t), n in links.items()], "source string, target string, links long")
-    for row in spread_trust(seeds, table, steps=12).collect():
-        i = names.index(row["host"])
-        assert abs(row["trust"] - expected[0][i]) < 0.1 and abs(row["distrust"] - expected[1][i]) < 0.1
+    found = {r["host"]: r for r in spread_trust(seeds, table, steps=12).collect()}
+    for i, name in enumerate(names):
+        assert abs(found[name]["trust"] - expected[0][i]) < 1e-9 and abs(found[name]["distrust"] - expected[1][i]) < 1e-9
 
 
 def test_neighbours_against_all_pairs(spark):
