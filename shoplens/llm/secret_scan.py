@@ -9,9 +9,12 @@ battery of randomness tests for the encoding its characters suggest:
 * the correlation of each character with the next.
 
 A string counts as a secret when the battery finds nothing against randomness
-and when ordinary text of that length would hardly ever look so even. The
-second probability falls with length, and a false-discovery bound over all
-strings of the document decides how small it has to be.
+and when ordinary text would hardly ever look so random. For that, the string's
+probability as a random one is compared with its probability as ordinary text,
+by a model of letter pairs and of changes between small and capital letters,
+digits and signs. One ratio so weighs all that the three tests look at. It
+falls quickly with length, and a false-discovery bound over all strings of the
+document decides how small it has to be.
 """
 
 from __future__ import annotations
@@ -49,25 +52,44 @@ ENCODINGS = {
     "base62": string.digits + string.ascii_uppercase + string.ascii_lowercase,
     "base64": string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/_-",
 }
-# Rough share of each letter in running text of west European languages, in percent.
-LETTER_SHARE = dict(zip("etaoinsrhldcumfpgwybvkxjqz", (
-    13, 8, 8, 7, 7.5, 7.5, 6.5, 6.5, 4.5, 4.5, 4, 3, 3, 2.5, 2, 2, 2, 1.5, 1.5, 1.3, 1, 0.7, 0.2, 0.3, 0.2, 0.2)))
+# Bits that a letter costs after another (rows a to z, columns a to z), in halves as digits to base 36: the average of
+# running text in 25 languages with Latin letters.
+LETTER_PAIRS = """
+    db99febdac8786gdg6769bklec 6d6h5kkh5ck6kg9bk8cg8kkk9j 6mbi6mm56eadlm5lmaf7bmmmgd 5jgf3gem5hiecc7bnbcf8emmff
+    bba9bcbfbeb8a5gej467efhdhd 7iii6bik3fhakj6kk9ed7kjkhk 7kkg4ecd6cfac89kl5bd6jllck 4kec4ijk6ehcge5kkbiabaikhk
+    998a9aaeed98b58eja77eajeka 4ejd3jij8jfggb7hja9c7ijjjc 5lkc5lb88dacbe5kmaa78fkmci 6jib4ebg4cf6cb8hljb99flnal
+    5bmi3klk7jge9h58mjcc8mlmem 7gb76a6a7cedhb8gmk76adcnbh fca8fa9fdbb975fam57a99clnf 4lhb7ibc8mc9jg59m5eabiimdl
+    ffffffffffffffffffff0fffff 5ffb4cdh6geeba8jlb979bgodf 8mbj5llb7h9bde9bje74afcocb 5kcf4il85effgf7jp8ba8ljkcd
+    8efa7gckabb8a6e9m676dffiee 4fhg3kkh4lhfkc7jl9ffgfllaj 5ii65iia4iifib8hicdfgihi9h 8fa77fgf7gg5fgdbge55cfgfff
+    68ac8cfbag9da98aie56dccidd 4jha5jfe7jcdba4gjdjc9cejce
+"""
+# Chances that a character of ordinary identifiers, names and paths is followed by one of each sort.
+SORTS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+FOLLOWS = ((0.88, 0.04, 0.02, 0.06), (0.45, 0.45, 0.03, 0.07), (0.08, 0.05, 0.7, 0.17), (0.55, 0.18, 0.22, 0.05))
 SCAN_FIELDS = "spans array<struct<kind:string,start:long,end:long>>"
 
 _TOKEN = np.zeros(256, dtype=bool)
 _TOKEN[list(b"+/_.=-" + string.ascii_letters.encode() + string.digits.encode())] = True
 
 
-def _expected(alphabet: str) -> np.ndarray:
-    """Shares of an alphabet's characters in ordinary identifiers: words with a tenth of digits and signs."""
-    share = np.array([
-        LETTER_SHARE.get(c.lower(), 0) * (0.15 if c.isupper() and alphabet.upper() != alphabet else 1) if c.isalpha()
-        else 1.0 for c in alphabet
-    ])
-    return share / share.sum()
+def _text_bits() -> np.ndarray:
+    """Bits that each ASCII character costs after another in ordinary text."""
+    letters = 2.0 ** (-np.array([[int(c, 36) for c in row] for row in LETTER_PAIRS.split()]) / 2)
+    # Names and abbreviations hold any pair now and then.
+    letters = 0.9 * letters / letters.sum(axis=1, keepdims=True) + 0.1 / 26
+    share = np.full((128, 128), 1e-9)
+    for before, chances in zip(SORTS, FOLLOWS):
+        for after, chance in zip(SORTS, chances):
+            block = np.full((len(before), len(after)), 1 / len(after))
+            if before.isalpha() and after.isalpha():
+                block = letters
+            elif after.isalpha():
+                block[:] = letters.mean(axis=0)
+            share[np.ix_(list(before.encode()), list(after.encode()))] = chance * block
+    return -np.log2(share)
 
 
-_EXPECTED = {name: _expected(alphabet) for name, alphabet in ENCODINGS.items()}
+_TEXT_BITS = _text_bits()
 
 
 def _upper_tail(z: float) -> float:
@@ -84,8 +106,8 @@ def randomness(token: str, encoding: str) -> tuple[float, float]:
     """Two probabilities for a string.
 
     First, that a random string of the encoding looks at least as unlike a
-    random one (the battery's three tests combined); second, that ordinary
-    text of this length uses the alphabet at least as evenly.
+    random one (the battery's three tests combined); second, a bound on the
+    chance that ordinary text looks at least as random.
     """
     alphabet = ENCODINGS[encoding]
     size, n = len(alphabet), len(token)
@@ -119,8 +141,10 @@ def randomness(token: str, encoding: str) -> tuple[float, float]:
     half = -sum(math.log(max(min(p, 1.0), 1e-300)) for p in (p_even, p_runs, p_serial))
     p_random = math.exp(-half) * (1 + half + half * half / 2)
 
-    shift = n * float(((_EXPECTED[encoding] - 1 / size) ** 2).sum() * size)
-    p_text = 1 - _upper_tail(normal(chi, free + shift, 2 * (free + 2 * shift)))
+    # Ordinary text exceeds a ratio of x between the two probabilities with a chance of at most 1 / x.
+    raw = np.frombuffer(token.encode(), dtype=np.uint8)
+    gain = float(_TEXT_BITS[raw[:-1], raw[1:]].sum()) - (n - 1) * math.log2(size)
+    p_text = 2.0 ** -max(gain, 0.0)
     return p_random, p_text
 
 
