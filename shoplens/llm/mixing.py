@@ -26,11 +26,12 @@ from shoplens.llm.batches import ROW
 # Bits of a document's random position, found in steps of DIGIT bits.
 DIGIT = 11
 STEPS = 3
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: str | Column) -> Column:
     """The number of words: runs without spaces and control white space."""
-    return F.regexp_count(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
+    return F.regexp_count(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def _same(left: str, right: str, names: list[str]) -> Column:
@@ -50,14 +51,15 @@ def split_budget(
     ``leaves`` has the columns of ``levels`` (text, not NULL) and ``tokens``.
     ``weights`` sets the weight of nodes by their path from the root; other
     nodes weigh their tokens to the power ``smoothing``. Without ``budget``
-    all tokens there are make the budget. Adds the column ``budget``.
+    all tokens there are make the budget. Adds the column ``budget``, 0 for
+    leaves without tokens. Branches of weight 0 are left out.
     """
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0)).cast("double").alias("budget"))
     above = total if budget is None else total.select(F.lit(float(budget)).alias("budget"))
     for depth in range(1, len(levels) + 1):
         path, parent = levels[:depth], levels[: depth - 1]
-        nodes = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens")).filter("tokens > 0")
-        weight = F.pow("tokens", F.lit(smoothing))
+        nodes = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens"))
+        weight = F.pow(F.greatest("tokens", F.lit(1.0)), F.lit(smoothing))
         for name, value in (weights or {}).items():
             if len(name) == depth:
                 here = reduce(lambda a, b: a & b, [F.col(c) == v for c, v in zip(path, name)])
@@ -97,8 +99,9 @@ def mix_sources(
     the struct ``row`` with ``epoch`` (from 0): a document of a small source can
     appear in several epochs, one of a large source in none. Tokens are words.
     Texts without words use no budget and stay, once for every epoch of their
-    leaf that is taken whole, at least once. Repeated rows share one place in
-    the order. The same seed gives the same selection.
+    leaf that is taken whole, at least once; only a branch of weight 0 goes with
+    them. Repeated rows share one place in the order. The same seed gives the
+    same selection.
     """
     names = list(levels)
     branch = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in levels.items()]
@@ -135,7 +138,8 @@ def mix_sources(
         )
 
     rows = docs.select(F.struct("*").alias(ROW), *branch, identity.alias("identity")).join(plan, names)
-    times = F.col("epochs") + (place < F.col("cut")).cast("int")
+    worded = F.coalesce(F.col(f"{ROW}.`{text}`").rlike(WORD), F.lit(False))
+    times = F.when(worded, F.col("epochs") + (place < F.col("cut")).cast("int")).otherwise(F.greatest("epochs", F.lit(1)))
     return rows.withColumn("times", times).filter("times > 0").select(
         ROW, F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")
     )
