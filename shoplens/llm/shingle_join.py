@@ -37,8 +37,9 @@ PARTS = 24
 WHOLE = 144
 CELL_PAIRS = ((0, 1), (0, 2), (1, 2))
 
-# Groups of one signature up to this size pair all members; larger ones link each member to the smallest,
-# which puts them into one cluster just the same.
+# Groups of one signature up to this size pair all members; larger ones link each member to the smallest and to the
+# next larger one. All groups have the same order, so similar sets are neighbours in many of them, and a link of two
+# parts joins them even where their groups have different smallest members.
 PAIRED_GROUP = 16
 BLOCK_BYTES = 1 << 20
 FILTER_BITS = 20
@@ -134,7 +135,7 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Candidate pairs from rows (sign, node, part) sorted by sign and node.
 
     Holds one batch and one small group at a time: of a group that goes on
-    beyond PAIRED_GROUP rows only its smallest node stays in memory.
+    beyond PAIRED_GROUP rows only its smallest and its last node stay in memory.
     """
 
     def pairs(sign, node, part, big_first):
@@ -146,8 +147,9 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         left, right = [], []
         rows = np.flatnonzero(big[group])
         if len(rows):
-            left.append(start[group[rows]])
-            right.append(rows)
+            after = rows[rows > start[group[rows]]]
+            left += [start[group[rows]], after - 1]
+            right += [rows, after]
         small = np.flatnonzero(~big[group] & (size[group] > 1))
         for step in range(1, PAIRED_GROUP):
             other = small + step
@@ -183,7 +185,7 @@ def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             out = pairs(*held, True)
             if out is not None:
                 yield out
-            held, big = [h[:1] for h in held], True
+            held, big = [h[[0, -1]] for h in held], True
     if held is not None:
         out = pairs(*held, big)
         if out is not None:
@@ -301,7 +303,9 @@ def near_duplicate_groups(
     Sets are told apart by 64-bit keys: among n different sets two coincide
     with a chance of n^2 / 2^65. A linked pair of more than 24 shingles is
     missed with a chance below 1 in 10,000 at the threshold itself and below
-    one in a billion from 0.05 above it.
+    one in a billion from 0.05 above it. This does not bound sets whose
+    shingles nearly all occur in many unrelated sets: those are joined through
+    other members of their groups, which is likely but not certain.
     """
     described = add_text_columns(
         docs, _describe(percent), "node long, n_shingles long, signs array<long>, parts array<tinyint>", text, drop_text=True
