@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import materialize
 from shoplens.llm.batches import ROW
+from shoplens.llm.fill_in_middle import fill_in_middle, restored_text
 from shoplens.llm.language_model import score_texts
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.neighbours import nearest_neighbours
@@ -125,3 +126,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{ROW}.doc_id", (key_remainder(f"{ROW}.doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the text that this can be turned back into, as digests."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(docs).select(
+        f"{ROW}.doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
