@@ -18,6 +18,7 @@ from shoplens.llm.quality_network import score_quality
 from shoplens.llm.quality_rules import judge_documents
 from shoplens.llm.secret_scan import KINDS, scan_documents, span_count, span_text
 from shoplens.llm.shingle_join import near_duplicate_groups
+from shoplens.llm.token_alignment import align_tokens
 from shoplens.llm.url_filter import judge_urls, rule_table
 from shoplens.llm.warc import assemble_captures, read_archive, resolve_revisits, write_archive
 from shoplens.session import scratch_path
@@ -135,3 +136,10 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{ROW}.doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned, _ = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.select(f"{ROW}.doc_id", *aligned.columns[1:])
