@@ -14,10 +14,8 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +37,6 @@ MODEL_TYPES = ("random_forest", "boosted_trees", "logistic")
 # Default forest depth: the deepest tree Spark grows.
 FOREST_MAX_DEPTH = 30
 
-# Hyper-parameter grids searched by grid_search, per model type.
-FOREST_GRID = {"numTrees": [50, 100, 200], "maxDepth": [10, 20, 30], "minInstancesPerNode": [1, 2, 4]}
-BOOSTING_GRID = {"maxIter": [50, 100, 200], "maxDepth": [3, 5, 7, 10], "stepSize": [0.01, 0.05, 0.1],
-                 "subsamplingRate": [0.7, 0.8, 0.9]}
-LOGISTIC_C = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
-LOGISTIC_GRID = {"C": LOGISTIC_C, "elasticNetParam": [0.0, 1.0]}
-
 
 def _z(f: str) -> str:
     return f"z_{f}"
@@ -55,7 +46,8 @@ def make_classifier(model_type: str, weighted: bool, train_weight_sum: float | N
     """The Spark ML estimator for a model type, reading ``features`` and ``churn``."""
     common = {"featuresCol": "features", "labelCol": LABEL}
     if model_type == "random_forest":
-        est = RandomForestClassifier(numTrees=params.get("numTrees", 100), seed=42,
+        # Deep trees: remembering each row's node saves walking all trees again for every level.
+        est = RandomForestClassifier(numTrees=params.get("numTrees", 100), seed=42, cacheNodeIds=True,
                                      maxDepth=params.get("maxDepth", FOREST_MAX_DEPTH),
                                      minInstancesPerNode=params.get("minInstancesPerNode", 1), **common)
     elif model_type == "boosted_trees":
@@ -108,6 +100,33 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return M.score_bands(out.select(*keep, "probability"))
 
 
+@dataclass
+class Prepared:
+    """Training rows ready for a fit, and what was learned to prepare them."""
+
+    rows: DataFrame
+    stats: dict[str, tuple[float, float]]
+    fills: dict[str, float]
+
+
+def prepare_training(train: DataFrame, rebalance_method: str = "smote", seed: int = 42) -> Prepared:
+    """Impute, standardise and rebalance training rows; all three are learned from these rows alone.
+
+    The result is written to the shared checkpoint folder, as a fit reads it many times.
+    """
+    fills = fit_fills(train)
+    filled = fill_features(train, fills)
+    stats = fit_standardizer(filled)
+    std = apply_standardizer(filled, stats).select(CUSTOMER, LABEL, *FEATURES)
+    return Prepared(materialize(rebalance(std, rebalance_method, seed), "churn-train"), stats, fills)
+
+
+def assembled_features(rows: DataFrame, prepared: Prepared) -> DataFrame:
+    """Rows imputed and standardised like the training rows, with their feature vector."""
+    std = apply_standardizer(fill_features(rows, prepared.fills), prepared.stats)
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(std)
+
+
 @dataclass
 class TrainingRun:
     """A fitted churn model and what is needed to report on it."""
@@ -152,15 +171,9 @@ def train_churn_model(
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type: {model_type}; expected one of {MODEL_TYPES}")
     split = materialize(stratified_split(dataset, test_size, seed), "churn-split")
-    train = split.filter(F.col("split") == "train")
-    fills = fit_fills(train)
-    train = fill_features(train, fills)
-    stats = fit_standardizer(train)
-    train_std = apply_standardizer(train, stats).select(CUSTOMER, LABEL, *FEATURES)
-    # Tree and linear fits read their input several times: cut the lineage here.
-    balanced = materialize(rebalance(train_std, rebalance_method, seed), "churn-train")
-    classifier = fit_model(balanced, model_type, class_weight, **params)
-    model = scoring_pipeline(stats, classifier, fills)
+    prepared = prepare_training(split.filter(F.col("split") == "train"), rebalance_method, seed)
+    classifier = fit_model(prepared.rows, model_type, class_weight, **params)
+    model = scoring_pipeline(prepared.stats, classifier, prepared.fills)
     test_scored = score(model, split.filter(F.col("split") == "test"))
     settings = {
         "model_type": model_type,
@@ -170,7 +183,7 @@ def train_churn_model(
         "seed": str(seed),
         **{k: str(v) for k, v in params.items()},
     }
-    return TrainingRun(model, classifier, stats, settings, split, test_scored, extra={"fills": fills})
+    return TrainingRun(model, classifier, prepared.stats, settings, split, test_scored, extra={"fills": prepared.fills})
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -225,6 +238,30 @@ def with_folds(train: DataFrame, folds: int, seed: int = 42) -> DataFrame:
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_u", "_rank")
 
 
+def fold_scores(
+    train: DataFrame, model_type: str = "random_forest", rebalance_method: str = "smote",
+    class_weight: str | None = "balanced", folds: int = 5, seed: int = 42, **params,
+) -> list[tuple[str, float, float]]:
+    """(metric, mean, population std) over stratified folds of the training rows.
+
+    Imputation, standardisation and rebalancing are fitted inside each fold on
+    that fold's training rows only.
+    """
+    train = materialize(with_folds(train, folds, seed), "churn-folds")
+    per_fold = []
+    for k in range(folds):
+        prepared = prepare_training(train.filter(F.col("fold") != k), rebalance_method, seed)
+        classifier = fit_model(prepared.rows, model_type, class_weight, **params)
+        model = scoring_pipeline(prepared.stats, classifier, prepared.fills)
+        per_fold.append(_fold_metrics(score(model, train.filter(F.col("fold") == k))))
+    rows = []
+    for name in per_fold[0]:
+        vals = [m[name] for m in per_fold]
+        mean = sum(vals) / len(vals)
+        rows.append((name, float(mean), float((sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5)))
+    return rows
+
+
 def cross_validate(
     dataset: DataFrame,
     model_type: str = "random_forest",
@@ -236,88 +273,16 @@ def cross_validate(
 ) -> DataFrame:
     """k-fold stratified cross-validation on the training split, then a refit on all of it.
 
-    Imputation, standardisation and rebalancing are fitted inside each fold on that
-    fold's training rows only. Returns (metric, mean, std) with the
-    population std over folds, plus the refit's test-set scores as metric
-    rows prefixed ``refit_``.
+    Returns (metric, mean, std) over folds, plus the refit's test-set scores
+    as metric rows prefixed ``refit_``.
     """
     split = materialize(stratified_split(dataset, 0.3, seed), "churn-split")
-    train = materialize(with_folds(split.filter(F.col("split") == "train"), folds, seed), "churn-folds")
-    per_fold = []
-    for k in range(folds):
-        fit_rows = train.filter(F.col("fold") != k)
-        held = train.filter(F.col("fold") == k)
-        fills = fit_fills(fit_rows)
-        fit_rows = fill_features(fit_rows, fills)
-        stats = fit_standardizer(fit_rows)
-        std = apply_standardizer(fit_rows, stats).select(CUSTOMER, LABEL, *FEATURES)
-        clf = fit_model(materialize(rebalance(std, rebalance_method, seed), "churn-fold-train"), model_type, class_weight, **params)
-        per_fold.append(_fold_metrics(score(scoring_pipeline(stats, clf, fills), held)))
+    rows = fold_scores(split.filter(F.col("split") == "train"), model_type, rebalance_method, class_weight, folds, seed, **params)
     run = train_churn_model(dataset, model_type, rebalance_method, class_weight, 0.3, seed, **params)
-    refit = _fold_metrics(run.test_scored)
-    rows = []
-    for name in per_fold[0]:
-        vals = [m[name] for m in per_fold]
-        mean = sum(vals) / len(vals)
-        std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
-        rows.append((name, float(mean), float(std)))
-    rows += [(f"refit_{k}", float(v), 0.0) for k, v in refit.items()]
+    rows += [(f"refit_{k}", float(v), 0.0) for k, v in _fold_metrics(run.test_scored).items()]
     return dataset.sparkSession.createDataFrame(rows, "metric string, mean double, std double")
 
 
-class MacroF1Evaluator(Evaluator):
-    """Macro-averaged F1 over the two churn classes (larger is better)."""
-
-    def __init__(self, labelCol: str = LABEL, predictionCol: str = "prediction"):
-        super().__init__()
-        self.labelCol = labelCol
-        self.predictionCol = predictionCol
-
-    def _evaluate(self, dataset):
-        scored = dataset.withColumn("_score", F.col(self.predictionCol).cast("double"))
-        rows = {r["label"]: r for r in M.classification_metrics(scored, self.labelCol, "_score").collect()}
-        return float(rows["macro avg"]["f1"])
-
-    def isLargerBetter(self):
-        return True
-
-
-def grid_search(
-    dataset: DataFrame, model_type: str = "logistic", grid: dict | None = None, folds: int = 5, seed: int = 42,
-    parallelism: int = 4,
-) -> DataFrame:
-    """Best macro F1 over a fixed grid with stratified k-fold cross-validation.
-
-    Uses ``CrossValidator`` with the stratified fold column. Returns one row
-    per grid point: its parameters as text, mean macro F1 and whether it won.
-    """
-    grid = grid or {"logistic": LOGISTIC_GRID, "random_forest": FOREST_GRID, "boosted_trees": BOOSTING_GRID}[model_type]
-    split = materialize(stratified_split(dataset, 0.3, seed), "churn-split")
-    train = split.filter(F.col("split") == "train")
-    stats = fit_standardizer(train)
-    std = apply_standardizer(train, stats).select(CUSTOMER, LABEL, *FEATURES)
-    rows = with_folds(with_class_weights(std), folds, seed)
-    total = float(rows.agg(F.sum("weight")).first()[0] or 1.0)
-    rows = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows), "grid-rows")
-    est = make_classifier(model_type, model_type != "boosted_trees", total)
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        if name == "C":
-            builder = builder.addGrid(est.regParam, [1.0 / (c * total) for c in values])
-        else:
-            builder = builder.addGrid(est.getParam(name), values)
-    maps = builder.build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=MacroF1Evaluator(),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, seed=seed)
-    fitted = cv.fit(rows)
-    best = max(range(len(maps)), key=lambda i: (fitted.avgMetrics[i], -i))
-    out = []
-    for i, pm in enumerate(maps):
-        text = ", ".join(f"{p.name}={v}" for p, v in sorted(pm.items(), key=lambda kv: kv[0].name))
-        out.append((i, text, float(fitted.avgMetrics[i]), i == best))
-    return dataset.sparkSession.createDataFrame(out, "point int, params string, mean_f1_macro double, best boolean")
-
-
 def run_report(spark: SparkSession, run: TrainingRun, dataset: DataFrame) -> DataFrame:
     """A training run as (section, name, value) rows.
 

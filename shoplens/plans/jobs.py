@@ -20,7 +20,7 @@ from shoplens.operators import fact as fact_ops
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    baskets, catalog, churn, customers, forecast, kpis, logistics, models, quality, reviews, sales, sampling, topics, trends,
+    baskets, catalog, churn, customers, forecast, kpis, logistics, models, quality, reviews, sales, sampling, topics, trends, tuning,
 )
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
@@ -526,8 +526,8 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, model_type: str =
 
 
 def churn_grid_search(spark: SparkSession, data_dir: str, model_type: str = "logistic", folds: int = 5) -> DataFrame:
-    """Hyper-parameters with the best cross-validated macro F1 over a fixed grid."""
-    return models.grid_search(_dataset(spark, data_dir), model_type, folds=folds)
+    """Every setting of a fixed grid with its cross-validated macro F1, best first."""
+    return tuning.grid_search(_churn_rows(spark, data_dir), model_type, folds=folds)
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str, model_type: str = "random_forest") -> DataFrame:
@@ -535,21 +535,41 @@ def churn_feature_importance(spark: SparkSession, data_dir: str, model_type: str
     return models.feature_importance(spark, _run(spark, data_dir, model_type).classifier)
 
 
+def _weights_for(model_type: str, class_weight: str | None) -> str | None:
+    """Boosted trees take no class weights."""
+    return None if model_type == "boosted_trees" else class_weight
+
+
 def churn_training_run(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                        model_type: str = "random_forest", rebalance_method: str = "smote",
                        report_dir: str | None = None, cutoff=churn.DEFAULT_CUTOFF, test_size: float = 0.3,
-                       class_weight: str | None = "balanced", seed: int = 42) -> DataFrame:
+                       class_weight: str | None = "balanced", seed: int = 42, folds: int | None = None,
+                       tune: bool = False) -> DataFrame:
     """Train end to end, save the model and return the run report.
 
-    Boosted trees take no class weights.
-    With ``report_dir`` the (section, name, value) report is also written
-    there as Parquet, replacing earlier output.
+    With ``folds`` the training customers are also cross-validated, and the
+    report holds each measure's mean; with ``tune`` the folds (default 5)
+    choose the settings from a fixed grid, and the model is trained with the
+    best one. With ``report_dir`` the (section, name, value) report is also
+    written there as Parquet, replacing earlier output.
     """
     dataset = _churn_rows(spark, data_dir, cutoff)
-    run = models.train_churn_model(dataset, model_type, rebalance_method,
-                                   None if model_type == "boosted_trees" else class_weight, test_size, seed)
+    class_weight = _weights_for(model_type, class_weight)
+    params, judged = {}, []
+    if tune or folds:
+        split = sampling.stratified_split(dataset, test_size, seed)
+        train = split.filter(F.col("split") == "train")
+        if tune:
+            tried = tuning.try_settings(train, model_type, None, rebalance_method, class_weight, folds or 5, seed)
+            params = tried[0][0]
+            judged = [("tuning", str(setting), str(mean)) for setting, mean in tried]
+        else:
+            means = models.fold_scores(train, model_type, rebalance_method, class_weight, folds, seed)
+            judged = [("cross_validation", name, str(mean)) for name, mean, _ in means]
+    run = models.train_churn_model(dataset, model_type, rebalance_method, class_weight, test_size, seed, **params)
     path = models.save_model(run.model, model_dir or models.model_folder(spark))
-    saved = spark.createDataFrame([("artifact", "model_path", path)], "section string, name string, value string")
+    rows = [("artifact", "model_path", path), *judged]
+    saved = spark.createDataFrame(rows, "section string, name string, value string")
     report = models.run_report(spark, run, dataset).unionByName(saved)
     if report_dir is None:
         return report
@@ -557,6 +577,30 @@ def churn_training_run(spark: SparkSession, data_dir: str, model_dir: str | None
     return spark.read.parquet(report_dir)
 
 
+def churn_tuned_training(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         model_type: str = "random_forest", rebalance_method: str = "smote",
+                         cutoff=churn.DEFAULT_CUTOFF, test_size: float = 0.3, class_weight: str | None = "balanced",
+                         seed: int = 42, folds: int = 5) -> DataFrame:
+    """Score unseen customers with a model whose settings were chosen by cross-validation.
+
+    Under ``output_dir`` (default: a new folder in the shared checkpoint
+    folder) lie the folder model, which ``churn_scoring`` can load, and the
+    tables settings (every setting tried, with its mean macro F1, the chosen
+    one marked) and report (metrics and confusion matrix of the test
+    customers, among others). Earlier output is replaced.
+    """
+    output_dir = output_dir or scratch_path(spark, "tuned-churn-model")
+    dataset = _churn_rows(spark, data_dir, cutoff)
+    class_weight = _weights_for(model_type, class_weight)
+    train = sampling.stratified_split(dataset, test_size, seed).filter(F.col("split") == "train")
+    tried = tuning.try_settings(train, model_type, None, rebalance_method, class_weight, folds, seed)
+    tuning.settings_table(spark, tried).write.mode("overwrite").parquet(f"{output_dir}/settings")
+    run = models.train_churn_model(dataset, model_type, rebalance_method, class_weight, test_size, seed, **tried[0][0])
+    models.save_model(run.model, f"{output_dir}/model")
+    models.run_report(spark, run, dataset).write.mode("overwrite").parquet(f"{output_dir}/report")
+    return run.test_scored.select("customer_unique_id", "churn", "probability", "prediction")
+
+
 def churn_run_report(spark: SparkSession, data_dir: str, model_type: str = "random_forest") -> DataFrame:
     """(section, name, value) report of a training run."""
     dataset = _churn_rows(spark, data_dir)
@@ -570,12 +614,13 @@ def churn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
     The table goes to ``output_dir``, replacing earlier output, or to a new
     folder in the shared checkpoint folder; the stored table is returned.
-    With no ``model_dir`` a model is trained and saved first; with one, the
-    model stored there is loaded and a missing model fails clearly.
+    With no ``model_dir`` the training run makes and saves a model first; with
+    one, the model stored there is loaded and a missing model fails clearly.
     """
     dataset = churn.churn_dataset(load_fact(spark, data_dir), cutoff)
     if model_dir is None:
-        model_dir = models.save_model(models.train_churn_model(dataset).model, models.model_folder(spark))
+        model_dir = models.model_folder(spark)
+        churn_training_run(spark, data_dir, model_dir, cutoff=cutoff)
     model = models.require_model(model_dir)
     scored = models.score(model, dataset).select("customer_unique_id", "probability", "prediction", "risk", "churn")
     output_dir = output_dir or scratch_path(spark, "churn-scores")
@@ -586,7 +631,7 @@ def churn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = No
 def churn_model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of one model in memory and after a save and load round trip."""
     dataset = _dataset(spark, data_dir)
-    run = models.train_churn_model(dataset)
+    run = models.train_churn_model(_churn_rows(spark, data_dir))
     path = models.save_model(run.model, models.model_folder(spark))
     loaded = models.require_model(path)
     mem = models.score(run.model, dataset).select("customer_unique_id", F.col("probability").alias("probability_in_memory"))
