@@ -46,6 +46,18 @@ def test_date_range_read_prunes_month_partitions(spark, sf0001, tmp_path):
     assert got[0] >= dt.datetime(2017, 3, 1) and got[1] <= dt.datetime(2017, 5, 15)
 
 
+def test_headline_measures_copy_and_move_no_sales_rows(spark, sf001):
+    fact = jobs.load_fact(spark, sf001)
+    plans = []
+    for df in (kpis.order_measures(fact), jobs.overview_kpis(spark, sf001), jobs.trailing_period_kpis(spark, sf001)):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        assert "Expand" not in plans[-1]
+    # Summing up per order needs no exchange beyond those of the joins that build the table.
+    used = fact.select("order_id", "order_purchase_timestamp", "customer_unique_id", "product_id", "product_category_name",
+                       "is_cancelled", "price", "review_score", "order_delivered_customer_date")
+    assert plans[0].count("Exchange") == used._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
 def test_core_plans_stay_in_the_jvm(spark, sf001):
     for job in (jobs.overview_kpis, jobs.category_scorecard, jobs.review_tokens, jobs.cohort_retention):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
