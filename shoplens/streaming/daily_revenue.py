@@ -84,15 +84,9 @@ class DailyRevenueUpdater:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.state_dir, *parts)
 
-    def _stored(self, feed: str) -> DataFrame | None:
+    def _stored(self, feed: str) -> DataFrame:
         fields = FEEDS[feed].fields + [T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())]
-        path = self._path(feed)
-        try:
-            return self.spark.read.schema(T.StructType(fields)).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-                return None
-            raise
+        return self.spark.read.schema(T.StructType(fields)).parquet(self._path(feed))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -118,7 +112,8 @@ class DailyRevenueUpdater:
         ).withColumn("batch", F.lit(batch_id).cast("long"))
         contrib.write.mode("overwrite").partitionBy("period").parquet(self._path("contrib", f"batch={batch_id}"))
         days = contrib.select("period").distinct()
-        all_contrib = self.spark.read.parquet(self._path("contrib")).join(F.broadcast(days), "period", "left_semi")
+        # The folder may hold no row yet: a first batch can lack orders, or have only orders after the cutoff.
+        all_contrib = self.spark.read.schema(contrib.schema).parquet(self._path("contrib")).join(F.broadcast(days), "period", "left_semi")
         latest = Window.partitionBy("order_id").orderBy(F.col("batch").desc())
         current = all_contrib.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1)
         daily = current.groupBy("period").agg(
@@ -173,7 +168,6 @@ def run_daily_revenue(
 
 
 def read_daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The daily table as written by the stream: period, revenue, rows."""
-    return spark.read.parquet(output_dir).select(
-        F.col("period").cast("date"), F.col("revenue").cast("decimal(28,2)"), F.col("rows").cast("bigint")
-    )
+    """The daily table as written by the stream: period, revenue, rows; without rows before the first day is known."""
+    daily = spark.read.schema("revenue decimal(28,2), rows long, period date").parquet(output_dir)
+    return daily.select("period", "revenue", "rows")
