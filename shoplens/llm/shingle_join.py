@@ -2,15 +2,19 @@
 
 Two documents are linked when the Jaccard similarity of their sets of
 five-word shingles is at least a threshold. Candidates come from partition
-signatures: the hashed shingle domain is cut into parts, each part into three
-cells, and a set signs each part once for every two of its cells. Sets that
-differ little keep at least two cells of many parts unchanged and so share
-their signatures, while unrelated sets share hardly any. How finely the domain
-is cut depends on a set's size, in bands; a set near the edge of a band also
-signs for the band below, where its smaller partners are.
-
-Candidates that share signatures of at least two parts form clusters, and the
-sets of a cluster are compared exactly, block against block.
+signatures: the hashed shingle domain is cut into parts, finer for larger
+sets, and a set has one signature for each part that it fills. As few shingles
+differ between similar sets, they can spoil only so many parts; all others are
+equal, and so are their signatures. How finely the domain is cut depends on a
+set's size, in bands; a set near the edge of a band also signs for the band
+below, where its smaller partners are.
+
+A set with more signatures of its own than a partner could spoil has no
+partner, which settles most documents. The others are candidates of each other
+only by their rarest signatures, as many as one partner could spoil and one
+more, so passages that many texts share do not tie these together. No linked
+pair is missed this way. The sets of connected candidates are then compared
+exactly, block against block.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import materialize
@@ -30,20 +34,22 @@ from shoplens.llm.words import mix, split_words, text_slices, window_hashes
 WIDTH = 5
 SIMILARITY_PERCENT = 75
 
-# Sets of up to SINGLES shingles sign every shingle, so no partner can be missed. Larger ones sign PARTS parts;
-# up to WHOLE shingles these cover the whole domain, beyond that a share of it that keeps the parts as full.
-SINGLES = 24
-PARTS = 24
-WHOLE = 144
-CELL_PAIRS = ((0, 1), (0, 2), (1, 2))
-
-# Groups of one signature up to this size pair all members; larger ones link each member to the smallest and to the
-# next larger one. All groups have the same order, so similar sets are neighbours in many of them, and a link of two
-# parts joins them even where their groups have different smallest members.
-PAIRED_GROUP = 16
+# Sets of up to SINGLES shingles sign every shingle. For larger ones the domain is cut into a power of 4 parts, such
+# that a part holds 0.4 to 1.6 shingles on average: enough parts stay equal, and a signature covers more than one shingle.
+SINGLES = 102
+FULL = 1.6
+
+# From this number of sets on, a signature only counts as frequent.
+FREQUENT = 4096
+
+# Sets compared at a time, and the bytes of their shingles.
+BLOCK_SETS = 1024
 BLOCK_BYTES = 1 << 20
 FILTER_BITS = 20
 
+# Sets that a task remembers to have signed, so that their copies need not sign again.
+SIGNED = 1 << 16
+
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes in ascending order.
@@ -69,136 +75,132 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _band(size: int) -> int:
-    """0 for sets that sign single shingles, 1 up to WHOLE shingles, then one band for each doubling."""
+    """The number of bits that tell a set's parts apart; 0 for sets that sign every shingle."""
     if size <= SINGLES:
         return 0
-    return 1 + max(0, int(np.ceil(np.log2(size / WHOLE))))
+    return 2 * max(1, int(np.ceil(np.log2(size / FULL) / 2)))
 
 
-def _sign_band(own: np.ndarray, mixed: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+def _sign_band(own: np.ndarray, band: int) -> np.ndarray:
+    """One signature for each part of the domain that the set fills."""
     if band == 0:
-        return mix(own), np.full(len(own), -1, dtype=np.int8)
-    cells = 3 * PARTS
-    # In band k the domain has 2^(k-1) times as many parts as are signed.
-    width = (1 << 64) // (cells << (band - 1))
-    edges = np.array([i * width for i in range(cells)] + [min(cells * width, (1 << 64) - 1)], dtype=np.uint64)
-    cut = np.searchsorted(own, edges)
-    total = np.zeros(len(own) + 1, dtype=np.uint64)
-    np.cumsum(mixed, out=total[1:])
-    sums = (total[cut[1:]] - total[cut[:-1]]).reshape(PARTS, 3)
-    filled = np.diff(cut).reshape(PARTS, 3)
-    signs, parts = [], []
-    for i, (a, b) in enumerate(CELL_PAIRS):
-        used = filled[:, a] + filled[:, b] > 0
-        salt = np.arange(PARTS, dtype=np.uint64) * np.uint64(3) + np.uint64(i + 1000 * band)
-        signs.append(mix(sums[:, a] + sums[:, b] * np.uint64(3) + mix(salt))[used])
-        parts.append(np.flatnonzero(used).astype(np.int8))
-    return np.concatenate(signs), np.concatenate(parts)
-
-
-def set_signatures(own: np.ndarray, percent: int = SIMILARITY_PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """A set's signatures and the part each belongs to (-1: a single shingle)."""
-    bands = {_band(len(own)), _band(max(1, -(-len(own) * percent // 100)))} if len(own) else set()
-    found = [_sign_band(own, mix(own), band) for band in sorted(bands)]
-    if not found:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int8)
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        return mix(own)
+    part = own >> np.uint64(64 - band)
+    start = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    return mix(np.add.reduceat(mix(own), start) + part[start] * np.uint64(3) + np.uint64(band))
+
+
+def set_signatures(own: np.ndarray, percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int, np.ndarray]]:
+    """A set's signatures as (band, spare, signatures) for each band it signs.
+
+    A partner differs in at most size * (100 / percent - 1) shingles. Spare is
+    the number of signatures that stay equal in spite of that, less one. A set
+    that has none to spare also signs every shingle, where there always are.
+    """
+    size = len(own)
+    if not size:
+        return []
+    spoiled = size * (100 - percent) // percent
+    found = []
+    for band in sorted({_band(size), _band(-(-size * percent // 100))}, reverse=True):
+        signs = _sign_band(own, band)
+        found.append((band, len(signs) - spoiled - 1, signs))
+    if min(spare for _, spare, _ in found) < 0 and found[-1][0]:
+        found.append((0, size - spoiled - 1, _sign_band(own, 0)))
+    return found
 
 
 def _set_key(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own).sum() + np.uint64(len(own))]))[0].astype(np.int64))
 
 
-def _describe(percent: int):
-    def run(texts: pa.Array) -> list[pa.Array]:
-        keys, sizes, signs, parts, ends = [], [], [], [], [0]
-        for own in shingle_sets(texts):
-            sign, part = set_signatures(own, percent)
-            keys.append(_set_key(own) if len(own) else None)
-            sizes.append(len(own))
-            signs.append(sign)
-            parts.append(part)
-            ends.append(ends[-1] + len(sign))
-        offsets = pa.array(ends, pa.int32())
-        flat = np.concatenate(signs) if signs else np.empty(0, dtype=np.uint64)
-        flat_parts = np.concatenate(parts) if parts else np.empty(0, dtype=np.int8)
-        return [
-            pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-            pa.ListArray.from_arrays(offsets, pa.array(flat.astype(np.int64))),
-            pa.ListArray.from_arrays(offsets, pa.array(flat_parts)),
-        ]
+def _describe(texts: pa.Array) -> list[pa.Array]:
+    sets = [(_set_key(own) if len(own) else None, len(own)) for own in shingle_sets(texts)]
+    return [pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())]
+
+
+def _sign_texts(percent: int):
+    """Rows (sign, node, band, spare) for every signature; equal sets near each other sign once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()
+        for batch in batches:
+            found = []
+            for own in shingle_sets(batch.column(0)):
+                if not len(own) or (node := _set_key(own)) in signed:
+                    continue
+                if len(signed) >= SIGNED:
+                    signed.clear()
+                signed.add(node)
+                found += [(node, band, spare, signs) for band, spare, signs in set_signatures(own, percent)]
+            if not found:
+                continue
+            sizes = [len(f[3]) for f in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([f[3] for f in found]).astype(np.int64)),
+                    *(pa.array(np.repeat(np.array([f[i] for f in found], dtype=t), sizes)) for i, t in enumerate((np.int64, np.int8, np.int32))),
+                ],
+                names=["sign", "node", "band", "spare"],
+            )
 
     return run
 
 
-def _pair_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows (sign, node, part) sorted by sign and node.
+def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by sign and node, those whose sign several nodes have, with the number of these nodes.
 
-    Holds one batch and one small group at a time: of a group that goes on
-    beyond PAIRED_GROUP rows only its smallest and its last node stay in memory.
+    Holds one batch and fewer than FREQUENT rows of an unfinished group.
     """
-
-    def pairs(sign, node, part, big_first):
-        start = np.flatnonzero(np.r_[True, sign[1:] != sign[:-1]])
-        size = np.diff(np.r_[start, len(sign)])
-        group = np.repeat(np.arange(len(start)), size)
-        big = size > PAIRED_GROUP
-        big[0] |= big_first
-        left, right = [], []
-        rows = np.flatnonzero(big[group])
-        if len(rows):
-            after = rows[rows > start[group[rows]]]
-            left += [start[group[rows]], after - 1]
-            right += [rows, after]
-        small = np.flatnonzero(~big[group] & (size[group] > 1))
-        for step in range(1, PAIRED_GROUP):
-            other = small + step
-            other_in = other < len(sign)
-            hit = small[other_in][group[other[other_in]] == group[small[other_in]]]
-            if not len(hit):
-                break
-            left.append(hit)
-            right.append(hit + step)
-        if not left:
-            return None
-        left, right = np.concatenate(left), np.concatenate(right)
-        keep = node[left] != node[right]
-        left, right = left[keep], right[keep]
-        bits = np.where(part[left] < 0, 3, np.left_shift(1, np.maximum(part[left], 0).astype(np.int64)))
-        return pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array(node[right]), pa.array(bits)], ["a", "b", "parts"])
-
-    held, big = None, False
+    names = ["sign", "node", "band", "spare", "sets"]
+
+    def shared(rows: list[np.ndarray], *frequent: int | None) -> pa.RecordBatch:
+        start = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]])
+        size = np.diff(np.r_[start, len(rows[0])])
+        sets = np.minimum(size, FREQUENT)
+        for sign in frequent:
+            sets[rows[0][start] == sign] = FREQUENT
+        sets = np.repeat(sets, size)
+        return pa.RecordBatch.from_arrays([pa.array(c[sets > 1]) for c in (*rows, sets.astype(np.int32))], names=names)
+
+    held, frequent, last_node = None, None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
+        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if held is not None:
-            rows = [np.concatenate([h, r]) for h, r in zip(held, rows)]
-        last = int(np.searchsorted(rows[0], rows[0][-1]))
-        if last:
-            out = pairs(*(r[:last] for r in rows), big)
-            big = False
-            if out is not None:
-                yield out
-        held = [r[last:] for r in rows]
-        if len(held[0]) > PAIRED_GROUP:
-            out = pairs(*held, True)
-            if out is not None:
-                yield out
-            held, big = [h[[0, -1]] for h in held], True
+            rows = [np.concatenate(c) for c in zip(held, rows)]
+        # Copies of a set may have signed in several tasks.
+        fresh = np.r_[(rows[0][0], rows[1][0]) != last_node, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])]
+        rows = [c[fresh] for c in rows]
+        if not len(rows[0]):
+            held = None
+            continue
+        cut = int(np.searchsorted(rows[0], rows[0][-1]))
+        if rows[0][-1] == frequent or len(rows[0]) - cut >= FREQUENT:
+            yield shared(rows, frequent, rows[0][-1])
+            held, frequent, last_node = None, rows[0][-1], (rows[0][-1], rows[1][-1])
+        else:
+            if cut:
+                yield shared([c[:cut] for c in rows], frequent)
+            held = [c[cut:] for c in rows]
     if held is not None:
-        out = pairs(*held, big)
-        if out is not None:
-            yield out
+        yield shared(held, frequent)
 
 
-def candidate_links(described: DataFrame) -> DataFrame:
-    """Pairs (a, b) of set keys that share signatures of two parts, or one single shingle."""
-    sets = described.filter("size(signs) > 0").groupBy("node").agg(F.first(F.arrays_zip("signs", "parts")).alias("s"))
-    rows = sets.select("node", F.explode("s").alias("s")).select(F.col("s.signs").alias("sign"), "node", F.col("s.parts").alias("part"))
-    rows = rows.repartition("sign").sortWithinPartitions("sign", "node")
-    pairs = rows.mapInArrow(_pair_members, "a long, b long, parts long")
-    return pairs.groupBy("a", "b").agg(F.bit_or("parts").alias("parts")).filter(F.bit_count("parts") >= 2).select("a", "b")
+def candidate_links(docs: DataFrame, text: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Links (a, b) of set keys such that linked sets are connected by them."""
+    signs = docs.select(text).mapInArrow(_sign_texts(percent), "sign long, node long, band byte, spare int")
+    signs = signs.repartition("sign").sortWithinPartitions("sign", "node")
+    shared = signs.mapInArrow(_shared_signatures, "sign long, node long, band byte, spare int, sets int")
+    own = Window.partitionBy("node", "band")
+    # Rarest first; signatures that no other set has would come before all of these and need no row.
+    chosen = shared.withColumns({
+        "place": F.row_number().over(own.orderBy("sets", "sign")), "shared": F.count(F.lit(1)).over(own),
+    }).filter("place <= shared - spare")
+    chosen = materialize(chosen.select("sign", "node"), "candidate-signatures")
+    least = chosen.groupBy("sign").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    return chosen.join(least, "sign").filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
 
 
 def compare_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
@@ -301,23 +303,23 @@ def near_duplicate_groups(
     rows fall into one group; a NULL key never names a group that has others.
 
     Sets are told apart by 64-bit keys: among n different sets two coincide
-    with a chance of n^2 / 2^65. A linked pair of more than 24 shingles is
-    missed with a chance below 1 in 10,000 at the threshold itself and below
-    one in a billion from 0.05 above it. This does not bound sets whose
-    shingles nearly all occur in many unrelated sets: those are joined through
-    other members of their groups, which is likely but not certain.
+    with a chance of n^2 / 2^65. Apart from that no link is missed.
+
+    Texts that share a template are compared with each other only if they have
+    little else: from about 0.4 to 0.5 similarity on. The work for such a
+    family grows with the square of its different texts, in blocks of bounded
+    memory.
     """
-    described = add_text_columns(
-        docs, _describe(percent), "node long, n_shingles long, signs array<long>, parts array<tinyint>", text, drop_text=True
-    )
-    described = materialize(described, "shingle-signatures")
-    clusters = connected_components(candidate_links(described))
+    described = materialize(add_text_columns(docs, _describe, "node long, n_shingles long", text, drop_text=True), "shingle-sets")
+    clusters = connected_components(candidate_links(docs, text, percent))
     own_key = F.col(f"{ROW}.`{key}`")
     members = (
         described.groupBy("node").agg(F.min(own_key).alias(key), F.first("n_shingles").alias("n"))
         .join(clusters.withColumnRenamed("root", "cluster"), "node")
     )
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n") * 8 / F.lit(BLOCK_BYTES)).cast("int").alias("blocks"))
+    sizes = members.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.sum("n") * 8 / F.lit(BLOCK_BYTES), F.count(F.lit(1)) / F.lit(BLOCK_SETS))).cast("int").alias("blocks")
+    )
     members = materialize(members.join(sizes, "cluster"), "cluster-members")
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -334,7 +336,7 @@ def near_duplicate_groups(
     degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     nodes = roots.join(degree, "node", "left")
     placed = materialize(
-        described.drop("signs", "parts").join(nodes, "node", "left")
+        described.join(nodes, "node", "left")
         .withColumn("root", F.coalesce("root", "node")).withColumn("n_links", F.coalesce("n_links", F.lit(0))),
         "placed-documents",
     )
