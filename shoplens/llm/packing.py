@@ -25,24 +25,31 @@ BUFFER_TOKENS = 1 << 22
 ROUND_ITEMS = 20_000
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Put items into bins, longest first, each into the fullest bin that has room for it."""
+def best_fit(lengths: np.ndarray, capacity: int, keys: list[set]) -> list[list[int]]:
+    """Put items into bins, longest first, each into the fullest bin that has room for it and shares no key with it."""
     bins: list[list[int]] = []
+    held: list[set] = []
     # Bit r of ``rooms`` is set while some bin has room for exactly r more.
     with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0
     for item in np.argsort(-lengths, kind="stable").tolist():
-        need = int(lengths[item])
-        fitting = rooms >> need
-        if fitting:
-            room = need + (fitting & -fitting).bit_length() - 1
-            at = with_room[room].pop()
+        need, own = int(lengths[item]), keys[item]
+        fitting, place = rooms >> need << need, None
+        while fitting and place is None:
+            room = (fitting & -fitting).bit_length() - 1
+            some = with_room[room]
+            place = next((i for i in reversed(range(len(some))) if held[some[i]].isdisjoint(own)), None)
+            fitting &= fitting - 1
+        if place is not None:
+            at = some.pop(place)
             if not with_room[room]:
                 rooms ^= 1 << room
             bins[at].append(item)
+            held[at] |= own
         else:
             room, at = capacity, len(bins)
             bins.append([item])
+            held.append(set(own))
         with_room[room - need].append(at)
         rooms |= 1 << (room - need)
     return bins
@@ -68,7 +75,8 @@ class _Packer:
     def pack(self, last: bool, close: bool = False) -> None:
         """Pack what was collected; bins with room stay collected, or leave as unfinished (finished if ``close``)."""
         items, self.items, self.tokens = self.items, [], 0
-        for chosen in best_fit(np.array([len(ids) for _, ids in items], dtype=np.int64), self.capacity):
+        keys = [{m[0] for m in members if m[0] is not None} for members, _ in items]
+        for chosen in best_fit(np.array([len(ids) for _, ids in items], dtype=np.int64), self.capacity, keys):
             members, offset = [], 0
             for i in chosen:
                 members += [(*m[:4], offset + m[4]) for m in items[i][0]]
@@ -151,7 +159,8 @@ def pack_documents(
 
     Returns sequence_id, members (key, piece, start in the document, length,
     offset in the sequence) and ids (unsigned 32-bit integers, little-endian).
-    Repeated rows are packed as often as they occur.
+    Rows of one key are packed as often as they occur, each into another
+    sequence; a NULL key names no document, so these may meet.
     """
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     places = T.StructType.fromDDL("piece int, start long, length long, offset long")

@@ -8,13 +8,13 @@ battery of randomness tests for the encoding its characters suggest:
 * a runs test of how often it switches between the alphabet's halves,
 * the correlation of each character with the next.
 
-A string counts as a secret when the battery finds nothing against randomness
-and when ordinary text would hardly ever look so random. For that, the string's
-probability as a random one is compared with its probability as ordinary text,
-by a model of letter pairs and of changes between small and capital letters,
-digits and signs. One ratio so weighs all that the three tests look at. It
-falls quickly with length, and a false-discovery bound over all strings of the
-document decides how small it has to be.
+A string counts as a secret when the battery finds it random and ordinary text
+would hardly ever look so. The second is judged by a model of letter pairs and
+of changes between small and capital letters, digits and signs, which bounds the
+chance that ordinary text is as likely under randomness. That chance, divided by
+the battery's combined probability, is the string's entry in a false-discovery
+control over all strings of the document: what looks less random needs more
+evidence. As the chance falls quickly with length, long keys pass easily.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ ENCODINGS = {
     "lower36": string.digits + string.ascii_lowercase,
     "upper36": string.digits + string.ascii_uppercase,
     "base62": string.digits + string.ascii_uppercase + string.ascii_lowercase,
-    "base64": string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/_-",
+    "base64": string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/",
+    "base64url": string.digits + string.ascii_uppercase + string.ascii_lowercase + "-_",
 }
 # Bits that a letter costs after another (rows a to z, columns a to z), in halves as digits to base 36: the average of
 # running text in 25 languages with Latin letters.
@@ -154,14 +155,15 @@ def _random_spans(text: str, taken: list[tuple[int, int]], level: float, doubt:
     for m in CANDIDATE.finditer(text):
         if m.end() - m.start() < MIN_LENGTH or any(s < m.end() and m.start() < e for s, e in taken):
             continue
-        p_random, p_text = randomness(m[0], infer_encoding(m[0]))
-        found.append((p_text if p_random >= doubt else 1.0, m.start(), m.end()))
+        encoding = infer_encoding(m[0])
+        p_random, p_text = randomness(m[0], encoding) if encoding else (0.0, 1.0)
+        found.append((min(p_text / p_random, 1.0) if p_random >= doubt else 1.0, m.start(), m.end()))
     found.sort()
     passed = max((i for i, (p, _, _) in enumerate(found, 1) if p <= level * i / len(found)), default=0)
     return [("random", start, end) for _, start, end in found[:passed]]
 
 
-def find_secrets(text: str, level: float = 0.001, doubt: float = 0.01) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, level: float = 0.001, doubt: float = 0.001) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) of a text in code points, by start and then kind.
 
     The patterns' matches are taken from left to right without overlap; those
