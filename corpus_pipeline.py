@@ -7,7 +7,8 @@ to their target weights, and the result is packed into training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import materialize
 from shoplens.llm.batches import ROW
@@ -40,8 +41,13 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences; one row for each piece."""
-    return packed_pieces(pack_documents(docs, tokenizer_file()))
+    """Pack the documents into training sequences; one row for each piece.
+
+    A document that the mix repeats has its copies numbered from 0, each in another sequence.
+    """
+    pieces = packed_pieces(pack_documents(docs, tokenizer_file()))
+    copies = Window.partitionBy("doc_id", "piece").orderBy("sequence_id", "offset")
+    return pieces.withColumn("copy", F.row_number().over(copies) - 1)
 
 
 STAGES = [
