@@ -19,6 +19,7 @@ from shoplens.functions.exprs import (
     delivery_days,
     materialize,
     money_sum,
+    month_of,
     ratio,
     ratio_or_zero,
     top_k,
@@ -265,61 +266,51 @@ def category_cancellation(fact: DataFrame) -> DataFrame:
     return rates.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-# Relative rank accuracy of the price quartiles: 1 / 10000 of the group size.
-QUANTILE_ACCURACY = 10_000
+# Size of the price sketches: quantiles are exact up to about this many rows, beyond that within 0.2% of the rank.
+SKETCH_SIZE = 4096
 
 
-def category_price_distribution(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def price_sketches(fact: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Per purchase month and category: priced rows, lowest and highest price, and a sketch of all prices.
+
+    Sketches merge, so a stored table of them answers for any span of months,
+    and only months with new rows need new ones.
+    """
+    price = F.col("price").cast("double")
+    return _categorised(fact).filter(F.col("price").isNotNull()).groupBy(month_of().alias("month"), CATEGORY).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(price).alias("min_price"), F.max(price).alias("max_price"),
+        F.kll_sketch_agg_double(price, size).alias("sketch"),
+    )
+
+
+def category_price_distribution(fact: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics of item price per category.
 
-    Quartiles come from ``percentile_approx``, a mergeable sketch, so a
-    category holding a large share of rows is never gathered into one task;
-    they are exact below ``accuracy`` rows. The narrow (category, price)
-    projection is materialised, and a second pass over it finds the
-    whiskers and counts outliers against the per-category fences.
+    Quartiles come from ``sketches`` (default: made here from the same rows).
+    The whiskers and outliers need a second look at the prices: each category's
+    fences go to the rows, a table of as many rows as the shop has categories,
+    so that no priced row is moved.
     """
     priced = materialize(
-        _categorised(fact).filter(F.col("price").isNotNull()).select(CATEGORY, F.col("price").cast("double").alias("p"))
+        _categorised(fact).filter(F.col("price").isNotNull()).select(CATEGORY, "price", TS), "category-prices"
     )
-    stats = priced.groupBy(CATEGORY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("p").alias("min_price"),
-        F.percentile_approx("p", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-        F.max("p").alias("max_price"),
+    merged = (price_sketches(priced) if sketches is None else sketches).groupBy(CATEGORY).agg(
+        F.sum("rows").alias("rows"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+        F.kll_merge_agg_double("sketch").alias("sketch"),
     )
-    stats = stats.select(
-        CATEGORY,
-        "rows",
-        "min_price",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        "max_price",
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
-    hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    fences = stats.select(CATEGORY, lo.alias("_lo"), hi.alias("_hi"))
-    inside = F.col("p").between(F.col("_lo"), F.col("_hi"))
-    whiskers = (
-        priced.join(fences, CATEGORY)
-        .groupBy(CATEGORY)
-        .agg(
-            F.min(F.when(inside, F.col("p"))).alias("lower_whisker"),
-            F.max(F.when(inside, F.col("p"))).alias("upper_whisker"),
-            F.count_if(~inside).alias("outliers"),
-        )
+    quartiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
+    stats = materialize(merged.withColumns(quartiles).drop("sketch"), "category-quartiles")
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    fences = stats.select(CATEGORY, (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    price = F.col("price").cast("double")
+    inside = price.between(F.col("low"), F.col("high"))
+    whiskers = priced.join(F.broadcast(fences), CATEGORY).groupBy(CATEGORY).agg(
+        F.min(F.when(inside, price)).alias("lower_whisker"),
+        F.max(F.when(inside, price)).alias("upper_whisker"),
+        F.count_if(~inside).alias("outliers"),
     )
     return stats.join(whiskers, CATEGORY).select(
-        CATEGORY,
-        "rows",
-        "min_price",
-        "q1",
-        "median",
-        "q3",
-        "lower_whisker",
-        "upper_whisker",
-        "outliers",
-        "max_price",
+        CATEGORY, "rows", "min_price", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers", "max_price"
     )
 
 

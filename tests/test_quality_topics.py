@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,10 +55,24 @@ def test_nmf_separates_planted_topics(spark):
     assert sorted(map(sorted, tops.values())) == [["costura", "qualidade", "tecido"], ["entrega", "prazo", "rápida"]]
 
 
-def test_lda_returns_ten_words_per_topic(spark):
-    out = topics.topics_lda(_planted_docs(spark), k=2, words=3)
-    got = out.groupBy("bucket", "topic").count().collect()
-    assert len(got) == 2 and all(r["count"] == 3 for r in got)
+def test_both_methods_find_planted_topics(spark):
+    """Made-up documents of three subjects with words in common; each found topic is matched with its best subject."""
+    rng = random.Random(4)
+    subjects = [[f"{name}{i}" for i in range(6)] for name in ("prazo", "tecido", "preco")]
+    rows = []
+    for i in range(240):
+        words = rng.choices(subjects[i % 3], k=12) + rng.choices(["loja", "produto"], k=2)
+        rows.append((f"o{i}", 1, 1, f"r{i}", "negative" if i % 2 else "positive", words))
+    docs = spark.createDataFrame(rows, "order_id string, order_item_id int, payment_sequential int, review_id string, "
+                                       "bucket string, tokens array<string>")
+    for find in (topics.topics_lda, topics.topics_nmf):
+        found = {}
+        for r in find(docs, k=3, words=6, max_iter=60).collect():
+            found.setdefault(r["bucket"], {}).setdefault(r["topic"], set()).add(r["term"])
+        assert set(found) == {"positive", "negative"}
+        for tops in found.values():
+            shared = max(sum(len(tops[t] & set(subjects[s])) for t, s in enumerate(order)) for order in itertools.permutations(range(3)))
+            assert shared >= 16, (find.__name__, tops)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
