@@ -95,7 +95,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules and the link graph allow."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    return judge_urls(pages, rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).select(f"{ROW}.page_id", "host", "path", "rule", "verdict")
 
 
 def key_remainder(key: str, parts: int) -> F.Column:

@@ -9,6 +9,8 @@ place, applying it takes table look-ups only.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ FILTERS = 32
 CHUNK = 256
 # A chunk starts every CHUNK - OVERLAP bytes.
 OVERLAP = 32
+# Chunks of a text that training can see: as many as all epochs draw.
+READ_CHUNKS = 36
 
 
 class Network(NamedTuple):
@@ -89,8 +93,11 @@ def score_texts(net: Network):
     return run
 
 
-def train_network(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunks: int = 6, seed: int = 0, rate: float = 0.01) -> Network:
-    """Fit the network with Adam on batches of texts; each epoch sees up to ``chunks`` random chunks of a text."""
+def train_network(texts: list[list[bytes]], labels: np.ndarray, epochs: int = 6, chunks: int = 6, seed: int = 0, rate: float = 0.01) -> Network:
+    """Fit the network with Adam on batches of texts, given as their chunks.
+
+    Each epoch sees up to ``chunks`` random chunks of a text.
+    """
     rng = np.random.default_rng(seed)
     share = np.clip(labels.mean(), 0.01, 0.99)
     net = Network(
@@ -100,7 +107,7 @@ def train_network(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunk
     )
     net.filters[:, 0] = 0
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net]
-    usable = np.array([i for i, t in enumerate(texts) if t], dtype=np.int64)
+    usable = np.array([i for i, pieces in enumerate(texts) if pieces], dtype=np.int64)
     steps = 0
     for _ in range(epochs):
         rng.shuffle(usable)
@@ -108,9 +115,8 @@ def train_network(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunk
             picked = usable[at : at + 32]
             pieces, owner = [], []
             for k, i in enumerate(picked):
-                starts = _chunks(len(texts[i]))
-                for s in rng.choice(starts, min(chunks, len(starts)), replace=False):
-                    pieces.append(texts[i][s : s + CHUNK].ljust(CHUNK, b"\0"))
+                for piece in rng.choice(len(texts[i]), min(chunks, len(texts[i])), replace=False):
+                    pieces.append(texts[i][piece].ljust(CHUNK, b"\0"))
                     owner.append(k)
             data, owner = np.frombuffer(b"".join(pieces), dtype=np.uint8), np.array(owner)
             start = np.arange(len(owner)) * CHUNK
@@ -138,12 +144,28 @@ def train_network(texts: list[bytes], labels: np.ndarray, epochs: int = 6, chunk
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
-    """Up to ``most`` documents of each label, chosen by a hash of their key."""
+    """Chunks of up to ``most`` documents of each label, chosen by a hash of their key.
+
+    At most READ_CHUNKS chunks, spread over the whole text, are taken from one document.
+    """
     first = F.xxhash64(key, F.lit(1))
     picked = [
         labels.filter(F.col("label") == value).select(key, "label").distinct().orderBy(first, key).limit(most) for value in (0, 1)
     ]
-    return docs.join(F.broadcast(picked[0].unionByName(picked[1])), key).select("text", "label")
+    known = docs.join(F.broadcast(picked[0].unionByName(picked[1])), key).select("text", F.col("label").cast("int").alias("label"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in batch.column(0):
+                text = (value.as_py() or "").encode()
+                starts = _chunks(len(text)) if text else np.empty(0, dtype=np.int64)
+                if len(starts) > READ_CHUNKS:
+                    starts = np.random.default_rng(zlib.crc32(text)).choice(starts, READ_CHUNKS, replace=False)
+                found.append([text[s : s + CHUNK] for s in starts])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.binary())), batch.column(1)], ["pieces", "label"])
+
+    return known.mapInArrow(cut, "pieces array<binary>, label int")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", most: int = 2000, drop_text: bool = True) -> DataFrame:
@@ -157,8 +179,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     """
     known = labels.filter(F.col("label").isin(0, 1) & F.col(key).isNotNull())
     count = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    sample = labelled_sample(docs.select(key, F.col(text).alias("text")), known, most, key).orderBy(F.xxhash64("text")).collect()
-    texts = [(r["text"] or "").encode() for r in sample]
+    sample = labelled_sample(docs.select(key, F.col(text).alias("text")), known, most, key).orderBy(F.xxhash64("pieces"), "label").collect()
+    texts = [[bytes(piece) for piece in r["pieces"]] for r in sample]
     marks = np.array([r["label"] for r in sample], dtype=np.float64)
     net = train_network(texts, marks if len(marks) else np.array([0.5]))
     if len(set(marks.tolist())) == 2:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.exprs import materialize
+from shoplens.llm.batches import ROW
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -93,25 +94,29 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, step
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", html: str = "html", max_distrust: float = 0.5) -> DataFrame:
-    """Add host, path, rule and verdict to the pages (their other columns stay, without the HTML).
+    """The pages in the struct ``row``, without their HTML, with host, path, rule and verdict.
 
     The longest rule that names the page's host or a domain above it, and
-    starts the page's path, decides. Otherwise the host's scores do: "block" if
-    its distrust is over ``max_distrust`` and exceeds its trust, else "allow".
-    A host's seeds are its shares of allowed and of blocked pages. Pages
-    without a host that no rule can name are allowed.
+    starts the page's path, decides; of equally long ones, the first by text.
+    Otherwise the host's scores do: "block" if its distrust is over
+    ``max_distrust`` and exceeds its trust, else "allow". A host's seeds are
+    its shares of allowed and of blocked pages. Pages without a host that no
+    rule can name are allowed. Repeated rows are judged alike and all stay.
     """
     host, path = url_parts(url)
-    parted = pages.withColumns({"host": host, "path": path})
+    parted = pages.select(
+        F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html]).alias(ROW), host.alias("host"), path.alias("path"),
+        F.col(html).alias("html"),
+    )
     hosts = materialize(parted.groupBy("host").agg(F.count(F.lit(1)).alias("pages")), "hosts")
     known = materialize(host_rules(hosts, rules), "host-rules")
     fits = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), F.lit(0))
-    ruled = parted.drop(html).join(known, "host", "left").withColumn("fit", fits).drop("rules")
+    ruled = parted.drop("html").join(known, "host", "left").withColumn("fit", fits)
     share = {k: F.avg((F.coalesce(F.col("fit.verdict"), F.lit("")) == v).cast("double")).alias(k) for k, v in (("trust", "allow"), ("distrust", "block"))}
     seeds = ruled.filter("host <> ''").groupBy("host").agg(*share.values())
     scores = spread_trust(seeds, host_links(parted))
     bad = scores.filter((F.col("distrust") > max_distrust) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("host_verdict"))
     bad = materialize(bad, "distrusted-hosts")
     return ruled.join(bad, "host", "left").select(
-        *[c for c in ruled.columns if c != "fit"], F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "host_verdict", F.lit("allow")).alias("verdict")
+        ROW, "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "host_verdict", F.lit("allow")).alias("verdict")
     )

@@ -50,7 +50,7 @@ def test_url_rules_and_link_graph(spark):
         (1, "http://x.GOOD.org/bad/1?q=/z", ""), (2, "https://good.org/fine#/bad", ""), (3, "http://evil.com/", ""), (4, None, ""), (5, "no host", None),
         (6, "http://farm.net/a", '<a href="http://evil.com/x">x</a>'), (7, "http://blog.net?x", '<a href="http://good.org/">x</a> <a href="/own">y</a>'),
     ]
-    judged = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    judged = {r[ROW]["page_id"]: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
     assert {k: (r["rule"], r["verdict"]) for k, r in judged.items()} == {
         1: ("good.org/bad", "block"), 2: ("org/", "allow"), 3: ("evil.com/", "block"), 4: (None, "allow"), 5: (None, "allow"),
         6: (None, "block"), 7: (None, "allow"),
@@ -58,6 +58,17 @@ def test_url_rules_and_link_graph(spark):
     assert (judged[1]["host"], judged[1]["path"], judged[7]["path"]) == ("x.good.org", "/bad/1", "")
 
 
+def test_url_filter_keeps_clashing_columns_and_repeated_rows(spark):
+    rules = rule_table(spark, {"a.org/x": "allow", "a.org/y": "block", "b.a.org/": "block", "a.org/xyz": "block"})
+    rows = [(1, "http://a.org/xyz", None, "own", "own", 7), (1, "http://a.org/xyz", None, "own", "own", 7), (2, "http://b.a.org/x", "", None, "own", 8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, rule string, rules string, host int")
+    judged = judge_urls(pages, rules)
+    assert [(r["rule"], r["verdict"], r[ROW]["rule"], r[ROW]["rules"], r[ROW]["host"]) for r in judged.orderBy(f"{ROW}.page_id").collect()] == [
+        ("a.org/xyz", "block", "own", "own", 7), ("a.org/xyz", "block", "own", "own", 7), ("b.a.org/", "block", None, "own", 8),
+    ]
+    assert judge_urls(pages.limit(0), rules).collect() == []
+
+
 def test_verdicts_by_links_depend_only_on_where_a_host_leads(spark):
     rules = rule_table(spark, {"evil.com/": "block", "mixed.org/ads": "block", "mixed.org/spam": "block", "fair.org/ads": "block"})
     to = '<a href="http://{}/">x</a>'.format
@@ -70,7 +81,7 @@ def test_verdicts_by_links_depend_only_on_where_a_host_leads(spark):
 
     def blocked(pages):
         judged = judge_urls(spark.createDataFrame(pages, "url string, html string"), rules)
-        return {r["url"] for r in judged.filter("verdict = 'block' and rule is null").collect()}
+        return {r[ROW]["url"] for r in judged.filter("verdict = 'block' and rule is null").collect()}
 
     assert blocked(rows) == {"http://mixed.org/other"}
     assert blocked([*rows, ("http://one.net/", to("two.net"))]) == {"http://mixed.org/other"}
