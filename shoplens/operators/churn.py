@@ -103,7 +103,8 @@ def churn_features(fact: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     ``cancel_rate`` is cancelled rows over distinct orders (NULL with no
     cancelled row, and it can exceed 1 on fanned-out rows).
     """
-    return churn_table(fact, cutoff).drop("churn")
+    # Later purchases matter to the label alone, so their rows need not be read.
+    return churn_table(fact.filter(F.col(TS) <= ts_literal(cutoff)), cutoff).drop("churn")
 
 
 def impute_features(table: DataFrame) -> DataFrame:

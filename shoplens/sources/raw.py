@@ -19,6 +19,10 @@ from shoplens.sources.schemas import RAW_SCHEMAS
 # Text tokens that the original CSV feeds use for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
+# Feeds with free text, whose quoted fields may hold line breaks. A CSV file of these is read by one task; the others
+# hold only ids, numbers, times, codes and place names, so their files can be split.
+FREE_TEXT_FEEDS = ("order_reviews", "products", "category_names")
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -50,8 +54,8 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its fixed schema.
 
-    CSV feeds are read with a header, quoted multi-line fields and doubled-quote
-    escapes. The usual missing-value tokens become NULL; blank text stays as it is.
+    CSV feeds are read with a header and doubled-quote escapes, and quoted fields
+    of free-text feeds may go over several lines. The usual missing-value tokens become NULL; blank text stays as it is.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
@@ -59,7 +63,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     if fmt == "csv":
         text = (
             spark.read.option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", name in FREE_TEXT_FEEDS)
             .option("escape", '"')
             .option("encoding", "UTF-8")
             .schema(_all_strings(schema))

@@ -181,6 +181,24 @@ def test_csv_feed_with_bom_quoted_newline_and_missing_token(spark, tmp_path):
     assert rows[1]["product_category_name"] is None
 
 
+def test_csv_feeds_without_free_text_are_read_by_several_tasks(spark, sf0001, tmp_path):
+    from shoplens.sources.raw import read_raw_tables, read_table
+
+    raw = read_raw_tables(spark, sf0001)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name in ("order_payments", "shop_orders"):
+            table = getattr(raw, name)
+            path = str(tmp_path / f"{name}.csv")
+            table.coalesce(1).write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+            back = read_table(spark, path, name, "csv")
+            assert back.rdd.getNumPartitions() > 1
+            assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_trailing_period_filter_and_status_schemes(spark, sf0001):
     from shoplens.operators.customers import ltv_cac_status
 
