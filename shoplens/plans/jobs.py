@@ -735,6 +735,16 @@ def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.category_affinity(load_fact(spark, data_dir))
 
 
+def cross_sell_offers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each customer the categories that buyers of theirs most often buy too."""
+    return baskets.cross_sell_offers(load_fact(spark, data_dir), k)
+
+
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments against item lines and freight for every order."""
+    return baskets.order_reconciliation(load_fact(spark, data_dir))
+
+
 def category_demand_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month demand forecast of the top categories within each customer state."""
     return forecast.category_demand_forecast_by_state(load_fact(spark, data_dir))

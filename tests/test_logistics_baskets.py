@@ -16,6 +16,8 @@ CASES = [
     (jobs.shipping_lane_performance, logistics.SHIPPING_LANE_PERFORMANCE_SQL),
     (jobs.payment_mix, baskets.PAYMENT_MIX_SQL),
     (jobs.category_affinity, baskets.CATEGORY_AFFINITY_SQL),
+    (jobs.cross_sell_offers, baskets.CROSS_SELL_OFFERS_SQL),
+    (jobs.order_reconciliation, baskets.ORDER_RECONCILIATION_SQL),
     (jobs.category_demand_forecast_by_state, forecast.CATEGORY_DEMAND_FORECAST_BY_STATE_SQL),
     (jobs.category_demand_forecast, forecast.CATEGORY_DEMAND_FORECAST_SQL),
 ]
