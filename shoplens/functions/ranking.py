@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.exprs import materialize
+
 
 def _buckets(df: DataFrame, n: int | None) -> int:
     if n:
@@ -56,6 +58,22 @@ def rank_within(
     )
 
 
+def rank_overall(df: DataFrame, *order: Column, name: str = "rank", buckets: int | None = None) -> DataFrame:
+    """Exact 1-based row number of the whole table in the given order, for values of any distribution.
+
+    The rows are dealt into ranges of the order, written, numbered inside each
+    range and shifted by the row counts of the ranges before. End the order
+    with a unique column, so that equal values can be split and ranks repeat.
+    """
+    ranges = df.repartitionByRange(_buckets(df, buckets), *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranked-rows")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_before") + inside).drop("_range", "_before")
+
+
 def running_sums(
     df: DataFrame, order: str, sums: list[str], descending: bool = False, buckets: int | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from shoplens.operators import fact as fact_ops
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    baskets, catalog, churn, customers, forecast, kpis, logistics, models, quality, reviews, sales, sampling, topics, trends, tuning,
+    baskets, catalog, churn, customers, forecast, kpis, logistics, models, quality, retention, reviews, sales, sampling, topics, trends, tuning,
 )
 from shoplens.operators import metrics as churn_metrics
 from shoplens.plans import pages
@@ -628,6 +628,35 @@ def churn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return spark.read.parquet(output_dir)
 
 
+def churn_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 90) -> DataFrame:
+    """Churn predictions as they would have been made at each past quarter's start, with what followed.
+
+    The measures of each quarter are stored in ``output_dir`` (default: a new
+    folder in the shared checkpoint folder), replacing earlier output.
+    """
+    scores, measures = retention.churn_backtest(load_fact(spark, data_dir), horizon)
+    measures.write.mode("overwrite").parquet(output_dir or scratch_path(spark, "churn-backtest"))
+    return scores
+
+
+def retention_campaign(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Whom to contact against churn, in which order and with what offer.
+
+    Uses the model saved in ``model_dir`` by a training run; without one, a
+    model is trained and saved first. The list is stored in ``output_dir``
+    (default: a new folder in the shared checkpoint folder), replacing an
+    earlier one, and the stored list is returned.
+    """
+    if model_dir is None:
+        model_dir = models.model_folder(spark)
+        churn_training_run(spark, data_dir, model_dir)
+    fact = materialize(load_fact(spark, data_dir), "sales-table")
+    output_dir = output_dir or scratch_path(spark, "retention-campaign")
+    retention.retention_campaign(fact, models.require_model(model_dir)).write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def churn_model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of one model in memory and after a save and load round trip."""
     dataset = _dataset(spark, data_dir)
