@@ -1,22 +1,37 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The probability of a word given the words before it has two factors: that of
-the word's class, a softmax over features of the history, and that of the word
-within its class, a softmax with one weight per word, whose best fit is the
-word's smoothed share of the class. History features are the last word, the
-last two words together, and the word before the last alone (a skip); each
-selects a row of a weight table of fixed size by its hash.
+The probability of a word given the words before it has two factors, both
+log-linear in features of the history.
+
+* The word's class: a softmax over classes, with a weight row for the last
+  word, for the last two words together, and for the word before the last alone
+  (a skip). The rows lie in a table that features reach by hash; gradient
+  updates train it.
+* The word within its class: every word has a weight for itself, whose best fit
+  is its smoothed share of the class, and one more for each last word that it
+  followed in training. Under an exponential prior the best fit of the latter
+  has a closed form: seen pairs lose a constant discount, and the other words of
+  the class share what is left.
+
+All weights that a token needs depend on its last word, so the model is cut
+into parts by last word. Each part learns from and scores its own tokens, in
+parallel with all others, and holds about PART_TOKENS tokens: a larger corpus
+gives more parts, and so more weights. The tokens of a very frequent last word
+are dealt over several parts.
 
 Word counts cover all training texts. The most frequent words get classes by
-the company they keep; all others, and words never seen, share one class. The
-weights are trained in rounds: every partition starts from the same weights
-and updates them on its own texts, and the changes are averaged row by row.
+the company they keep; all others, and words never seen, share one class, in
+which only their counts tell them apart. As part of a history, every word
+counts as itself.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +43,14 @@ ANCHORS = 256
 GROUPS = 14
 # Class 0 is the end of a text, class 1 all words that are not frequent.
 CLASSES = GROUPS + 2
+# Tokens in a part of the model, rows of its weight table, and tokens of one update.
+PART_TOKENS = 1 << 20
 SLOTS = 1 << 16
-SHARD_ROWS = 1 << 12
 STEP_TOKENS = 1 << 13
+MOST_TASKS = 100_000
+# Names of history words: places of frequent words, this bit and a hash for others, and the start of a text.
+OTHER = np.uint32(1 << 31)
+START = np.uint32((1 << 32) - 2)
 END = 0
 ADDED = 0.1
 
@@ -56,10 +76,14 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return words[order], n[order]
 
 
-def _encode(words: np.ndarray):
-    """Replace a text's words by their places among the frequent words; the others become -1 and are listed apart."""
+def _encode(words: np.ndarray, counts: np.ndarray):
+    """Replace a text's words by their places among the frequent words; the others become -1 and are listed apart.
+
+    Also gives each text's tokens and the sum of its frequent words' log10 smoothed counts.
+    """
     def run(batches):
         end = int(np.searchsorted(words, END))
+        known = np.append(np.log10(counts + ADDED), 0.0)
         for batch in batches:
             ids, sizes, others, many = [], [], [], []
             for _, data, bounds in text_slices(batch.column(1)):
@@ -75,10 +99,12 @@ def _encode(words: np.ndarray):
             flat = np.concatenate(ids) if ids else np.empty(0, dtype=np.int32)
             sizes, many = (np.concatenate(x) if x else np.empty(0, dtype=int) for x in (sizes, many))
             raw, cut = flat.tobytes(), np.cumsum(np.append(0, sizes)) * 4
+            count_terms = np.add.reduceat(known[flat], cut[:-1] // 4) if len(flat) else np.empty(0)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([raw[a:b] for a, b in zip(cut[:-1], cut[1:])], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, many)), pa.int32()), pa.array(np.concatenate(others) if others else np.empty(0, dtype=np.int64))),
-            ], ["own", "ids", "others"])
+                pa.array(sizes.astype(np.int64)), pa.array(count_terms),
+            ], ["own", "ids", "others", "n_tokens", "known"])
 
     return run
 
@@ -153,11 +179,47 @@ def word_classes(encoded: DataFrame, words: np.ndarray, counts: np.ndarray) -> n
     return classes
 
 
-def _features(ids: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for every token from the third on."""
-    last, before = ids[1:-1].astype(np.uint64), ids[:-2].astype(np.uint64)
-    keys = np.stack([mix(last), mix(last * np.uint64(0x1F123BB5) + mix(before)), mix(before + np.uint64(1 << 40))], axis=1)
-    return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+def _deal_tokens(copies: np.ndarray, parts: int):
+    """Send every token, with the two words before it, to the part of the model that its last word belongs to.
+
+    ``copies`` tells over how many parts the tokens after each frequent word,
+    after the start of a text and after any other word are dealt.
+    """
+    def run(batches):
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            upto = np.cumsum(pc.binary_length(batch["ids"]).to_numpy()) // 4
+            cuts = np.flatnonzero(np.diff(upto // PART_TOKENS)) + 1
+            for at, to in zip([0, *cuts], [*cuts, len(upto)]):
+                texts = batch.slice(at, to - at)
+                ids = np.frombuffer(b"".join(texts["ids"].to_pylist()), dtype=np.int32)
+                sizes = np.diff(np.append(upto[at - 1] if at else 0, upto[at:to]))
+                first = np.cumsum(sizes) - sizes
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                name = ids.view(np.uint32).copy()
+                name[ids == -1] = (texts["others"].flatten().to_numpy().view(np.uint64) >> np.uint64(33)).astype(np.uint32) | OTHER
+                name = np.insert(name, np.repeat(first, 2), START)
+                place = np.arange(len(ids)) + 2 * text
+                last, before = name[place + 1], (mix(name[place]) & np.uint64(SLOTS - 1)).astype(np.uint16)
+
+                own = texts["id"].to_numpy()
+                block = (np.arange(len(ids)) - first[text]) // STEP_TOKENS
+                wide = copies[np.where(last < OTHER, last.astype(np.int64), np.where(last == START, -2, -1))]
+                copy = mix(own[text].astype(np.uint64) * np.uint64(0x1F123BB5) + block.astype(np.uint64)) % wide
+                part = (mix(last.astype(np.uint64) | copy << np.uint64(32)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+                order = np.argsort(part, kind="stable")
+                ends = np.flatnonzero(np.diff(part[order])) + 1
+                rows = []
+                for tokens in np.split(order, ends):
+                    docs, many = np.unique(text[tokens], return_counts=True)
+                    # Bytes of equal weight lie together, which packs them better.
+                    planes = [x[tokens].view(np.uint8).reshape(len(tokens), -1).T.tobytes() for x in (last, ids, before)]
+                    rows.append((int(part[tokens[0]]), own[docs].tobytes(), texts["trained"].to_numpy(zero_copy_only=False)[docs].tobytes(),
+                                 many.astype(np.int32).tobytes(), codec.compress(b"".join(planes), asbytes=True)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))], ["part", "docs", "trained", "sizes", "tokens"])
+
+    return run
 
 
 def _class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -171,87 +233,125 @@ def _class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return score
 
 
-def _train_part(weights: np.ndarray, classes: np.ndarray, rate: float):
-    """Update the weights on a partition's texts; emits the changed rows, scaled by how often each was used."""
-    def run(batches):
-        own = weights.copy()
-        used = np.zeros(SLOTS)
-        power = np.full(SLOTS, 1e-2)
-        for batch in batches:
-            for ids in _texts(batch, 0):
-                rows, target, word = _features(ids), classes[ids[2:]], ids[2:] != -2
-                rows, target = rows[word], target[word]
-                used += np.bincount(rows.ravel(), minlength=SLOTS)
-                for at in range(0, len(rows), STEP_TOKENS):
-                    near, hit = rows[at : at + STEP_TOKENS], target[at : at + STEP_TOKENS]
-                    error = _class_probabilities(own, near)
-                    error[np.arange(len(hit)), hit] -= 1
-                    # Slots fit 16 bits, which numpy sorts by radix.
-                    flat = near.ravel().astype(np.uint16)
-                    order = np.argsort(flat, kind="stable")
-                    flat = flat.take(order)
-                    first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-                    step = np.add.reduceat(error.take(order // 3, axis=0), first)
-                    touched = flat.take(first).astype(np.int64)
-                    power[touched] += np.einsum("nc,nc->n", step, step) / CLASSES
-                    step *= (rate / np.sqrt(power.take(touched))).astype(np.float32)[:, None]
-                    own[touched] = own.take(touched, axis=0) - step
-        change = ((own - weights) * used[:, None]).astype(np.float32)
-        for shard in range(0, SLOTS, SHARD_ROWS):
-            part = slice(shard, shard + SHARD_ROWS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([shard]), pa.array([change[part].tobytes()], pa.binary()), pa.array([used[part].tobytes()], pa.binary())], ["shard", "change", "used"])
+def _feature_rows(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Rows of the weight table for each history, as 16-bit numbers, which numpy sorts by radix."""
+    last, before = last.astype(np.uint64), before.astype(np.uint64)
+    keys = [mix(last), mix(last * np.uint64(0x1F123BB5) + mix(before)), mix(before + np.uint64(1 << 40))]
+    return np.stack([(k & np.uint64(SLOTS - 1)).astype(np.uint16) for k in keys], axis=1)
 
-    return run
 
+def train_classes(rows: np.ndarray, target: np.ndarray, rounds: int, rate: float = 0.3) -> np.ndarray:
+    """The class weights after ``rounds`` passes of gradient updates over the tokens."""
+    weights = np.zeros((SLOTS, CLASSES), dtype=np.float32)
+    power = np.full(SLOTS, 1e-2)
+    for at in [*range(0, len(rows), STEP_TOKENS)] * rounds:
+        near, hit = rows[at : at + STEP_TOKENS], target[at : at + STEP_TOKENS]
+        error = _class_probabilities(weights, near)
+        error[np.arange(len(hit)), hit] -= 1
+        flat = near.ravel()
+        order = np.argsort(flat, kind="stable")
+        flat = flat.take(order)
+        first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+        step = np.add.reduceat(error.take(order // 3, axis=0), first)
+        touched = flat.take(first).astype(np.int64)
+        power[touched] += np.einsum("nc,nc->n", step, step) / CLASSES
+        weights[touched] -= step * (rate / np.sqrt(power.take(touched))).astype(np.float32)[:, None]
+    return weights
 
-def _average(batches):
-    """Add up the changes of each shard of the weight table and divide by how often its rows were used."""
-    total: dict[int, list[np.ndarray]] = {}
-    for batch in batches:
-        for shard, change, used in zip(*(c.to_pylist() for c in batch.columns)):
-            change = np.frombuffer(change, dtype=np.float32).astype(np.float64).reshape(SHARD_ROWS, CLASSES)
-            kept = total.setdefault(shard, [np.zeros((SHARD_ROWS, CLASSES)), np.zeros(SHARD_ROWS)])
-            kept[0] += change
-            kept[1] += np.frombuffer(used)
-    for shard, (change, used) in total.items():
-        mean = (change / np.maximum(used, 1)[:, None]).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([mean.tobytes()], pa.binary())], ["shard", "change"])
 
+class WordsAfter(NamedTuple):
+    """Probabilities of words within their class, given the last word.
 
-def train_weights(encoded: DataFrame, classes: np.ndarray, rounds: int, rate: float = 0.3) -> np.ndarray:
-    weights = np.zeros((SLOTS, CLASSES), dtype=np.float32)
-    for _ in range(rounds):
-        parts = encoded.select("ids").mapInArrow(_train_part(weights, classes, rate), "shard long, change binary, used binary")
-        for row in parts.repartition("shard").mapInArrow(_average, "shard long, change binary").collect():
-            weights[row["shard"] : row["shard"] + SHARD_ROWS] += np.frombuffer(row["change"], dtype=np.float32).reshape(SHARD_ROWS, CLASSES)
-    return weights
+    ``pairs`` (last word and word, ascending) have the probability ``seen``;
+    any other word of a class has its share of the class times ``left``, which
+    belongs to ``groups`` (last word and class, ascending).
+    """
 
+    pairs: np.ndarray
+    seen: np.ndarray
+    groups: np.ndarray
+    left: np.ndarray
 
-def _score(weights: np.ndarray, classes: np.ndarray, known: np.ndarray, inside: np.ndarray):
-    """Per text: tokens, sum of log10 count terms of its frequent words, and of its class and class-size terms."""
-    def run(batches):
-        for batch in batches:
-            out = []
-            for ids in _texts(batch, 1):
-                word = ids[2:] != -2
-                kind = classes[ids[2:]]
-                model = np.empty(len(kind))
-                for at in range(0, len(kind), STEP_TOKENS):
-                    part = _class_probabilities(weights, _features(ids[at : at + STEP_TOKENS + 2]))
-                    hit = kind[at : at + STEP_TOKENS]
-                    model[at : at + len(hit)] = np.log10(np.maximum(part[np.arange(len(hit)), hit], 1e-30)) - inside[hit]
-                first = np.flatnonzero(word & np.r_[True, ~word[:-1]])
-                terms = np.stack([word, known[ids[2:]], model]) * word
-                out.append(np.add.reduceat(terms, first, axis=1))
-            out = np.concatenate(out, axis=1) if out else np.empty((3, 0))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(out[0].astype(np.int64)), pa.array(out[1]), pa.array(out[2])], ["own", "n_tokens", "known", "model"])
+
+def _pair(last: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return last.astype(np.uint64) << np.uint64(32) | other.astype(np.uint64)
+
+
+def fit_words(last: np.ndarray, word: np.ndarray, classes: np.ndarray, share: np.ndarray) -> WordsAfter:
+    """Fit the weights of word pairs to the tokens of a part under an exponential prior.
+
+    The prior lowers the expected count of every pair with a weight by a
+    constant, estimated from how many pairs occur once and twice. A pair that
+    would fall below its unweighted probability gets no weight.
+    """
+    pairs, count = np.unique(_pair(last, word), return_counts=True)
+    once, twice = (count == 1).sum(), (count == 2).sum()
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+    second = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    groups, group = np.unique(_pair(pairs >> np.uint64(32), classes[second]), return_inverse=True)
+    seen = (count - discount) / np.bincount(group, weights=count)[group] if len(pairs) else np.empty(0)
+    plain = share[second]
+    weighted = np.ones(len(pairs), dtype=bool)
+    for _ in range(20):
+        rest = 1 - np.bincount(group, weights=plain * weighted, minlength=len(groups))
+        left = np.where(rest > 1e-9, (1 - np.bincount(group, weights=seen * weighted, minlength=len(groups))) / np.maximum(rest, 1e-9), 1.0)
+        better = seen > plain * left[group]
+        if (better == weighted).all():
+            break
+        kept, weighted = weighted, better
+    else:
+        weighted = kept
+    return WordsAfter(pairs[weighted], seen[weighted], groups, left)
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: np.ndarray | float) -> np.ndarray:
+    if not len(keys):
+        return np.broadcast_to(missing, wanted.shape)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], missing)
+
+
+def word_gain(model: WordsAfter, last: np.ndarray, word: np.ndarray, classes: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 of how much likelier each word is within its class after its last word than by its share alone."""
+    left = _look_up(model.groups, model.left, _pair(last, classes[word]), 1.0)
+    return np.log10(np.maximum(_look_up(model.pairs, model.seen / share[(model.pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)], _pair(last, word), left), 1e-30))
+
+
+def _fit_part(classes: np.ndarray, share: np.ndarray, inside: np.ndarray, rounds: int):
+    """Train a part of the model and score its tokens: per text, the sum of all terms but the words' own counts."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("docs", "ascending"), ("tokens", "ascending")])
+        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), dtype=np.int64)
+        trained = np.frombuffer(b"".join(table["trained"].to_pylist()), dtype=bool)
+        sizes = [np.frombuffer(x, dtype=np.int32) for x in table["sizes"].to_pylist()]
+        codec, parts = pa.Codec("zstd"), []
+        for tokens, many in zip(table["tokens"].to_pylist(), sizes):
+            n = int(many.sum())
+            raw = np.frombuffer(codec.decompress(tokens, 10 * n, asbytes=True), dtype=np.uint8)
+            parts.append([np.ascontiguousarray(raw[a * n : b * n].reshape(b - a, n).T).view(kind)[:, 0]
+                          for a, b, kind in ((0, 4, np.uint32), (4, 8, np.int32), (8, 10, np.uint16))])
+        last, word, before = (np.concatenate(x) for x in zip(*parts))
+        sizes = np.concatenate(sizes)
+        learn = np.repeat(trained, sizes)
+
+        kind, rows = classes[word], _feature_rows(last, before)
+        weights = train_classes(rows[learn], kind[learn], rounds)
+        score = -inside[kind]
+        for at in range(0, len(rows), STEP_TOKENS):
+            hit = kind[at : at + STEP_TOKENS]
+            chance = _class_probabilities(weights, rows[at : at + STEP_TOKENS])[np.arange(len(hit)), hit]
+            score[at : at + len(hit)] += np.log10(np.maximum(chance, 1e-30))
+        frequent = word >= 0
+        pairs = fit_words(last[learn & frequent], word[learn & frequent], classes, share)
+        score[frequent] += word_gain(pairs, last[frequent], word[frequent], classes, share)
+        return pa.table({"id": docs, "model": np.add.reduceat(score, np.cumsum(sizes) - sizes)})
 
     return run
 
 
-def score_texts(docs: DataFrame, train: F.Column, text: str = "text", key: str = "doc_id", rounds: int = 2) -> DataFrame:
+def score_texts(
+    docs: DataFrame, train: F.Column, text: str = "text", key: str = "doc_id", rounds: int = 2, part_tokens: int = PART_TOKENS
+) -> DataFrame:
     """Learn from the texts where ``train`` holds and score all.
 
     Returns ``key``, trained (whether the text was learned from), n_tokens,
@@ -259,7 +359,7 @@ def score_texts(docs: DataFrame, train: F.Column, text: str = "text", key: str =
     probability by smoothed word counts alone) and score (by the model). Words
     are lower-cased in A-Z; each text ends with one more token, so a NULL or
     empty text has one. Repeated rows are scored alike, and learned from as
-    often as they occur.
+    often as they occur. ``part_tokens`` is the size of a part of the model.
     """
     trained = F.coalesce(train, F.lit(False))
     named = docs.select(F.struct(F.col(key).alias("key"), trained.alias("trained")).alias("own"), F.col(text).alias("text"))
@@ -271,20 +371,25 @@ def score_texts(docs: DataFrame, train: F.Column, text: str = "text", key: str =
         words, n = np.array([END]), np.array([0])
 
     own = named.schema["own"].dataType.simpleString()
-    encoded = named.mapInArrow(_encode(words), f"own {own}, ids binary, others array<long>")
+    encoded = named.mapInArrow(_encode(words, n), f"own {own}, ids binary, others array<long>, n_tokens long, known double")
     encoded = materialize(encoded.withColumn("id", F.monotonically_increasing_id()), "encoded-texts")
-    learn = encoded.filter("own.trained")
-    classes = word_classes(learn, words, n)
-    weights = train_weights(learn, classes, rounds)
+    classes = word_classes(encoded.filter("own.trained"), words, n)
 
     # Smoothed size of each class; the class of other words has one more place, for all words never seen.
     size = np.bincount(classes[:-2], weights=n + ADDED, minlength=CLASSES)
     size[1] += tokens - n.sum() + ADDED * (distinct - len(words) + 1)
-    known = np.append(np.log10(n + ADDED), [0.0, 0.0])
-    named_own = f"own struct<id:bigint,own:{own}>"
-    scored = encoded.select(F.struct("id", "own").alias("own"), "ids").mapInArrow(
-        _score(weights, classes, known, np.log10(np.maximum(size, ADDED))), f"{named_own}, n_tokens long, known double, model double"
+    size = np.maximum(size, ADDED)
+    parts = -(-(encoded.agg(F.sum("n_tokens")).first()[0] or 1) // part_tokens)
+    # No word outside the frequent ones occurs more often than the rarest of them.
+    after = np.concatenate([n, n[words == END], [n[words != END].min(initial=tokens)]])
+    copies = (1 + after // max(part_tokens // 16, 1)).astype(np.uint64)
+    dealt = encoded.select("id", "own.trained", "ids", "others").mapInArrow(
+        _deal_tokens(copies, parts), "part long, docs binary, trained binary, sizes binary, tokens binary"
     )
+    # A set number of partitions: merged by size, these small but busy parts would run in a few long tasks.
+    model = dealt.repartition(min(-(-parts // 4), MOST_TASKS), "part").groupBy("part").applyInArrow(
+        _fit_part(classes, (n + ADDED) / size[classes[:-2]], np.log10(size), rounds), "id long, model double"
+    ).groupBy("id").agg(F.sum("model").alias("model"))
     others = encoded.select("id", F.explode("others").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
     others = others.join(counts, "word", "left").groupBy("id").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("other_known"), F.sum("times").alias("other"),
@@ -292,8 +397,8 @@ def score_texts(docs: DataFrame, train: F.Column, text: str = "text", key: str =
     )
     seen = F.col("known") + F.coalesce("other_count", F.lit(0.0))
     total = float(np.log10(tokens + ADDED * (distinct + 1)))
-    return scored.join(others, F.col("own.id") == F.col("id"), "left").select(
-        F.col("own.own.key").alias(key), F.col("own.own.trained").alias("trained"), "n_tokens",
+    return encoded.select("id", "own", "n_tokens", "known").join(model, "id").join(others, "id", "left").select(
+        F.col("own.key").alias(key), F.col("own.trained").alias("trained"), "n_tokens",
         (F.col("n_tokens") - F.coalesce(F.col("other") - F.col("other_known"), F.lit(0)) - F.lit(0 if tokens else 1)).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"), (seen - F.col("n_tokens") * total).alias("base_score"),
         (seen + F.col("model")).alias("score"),

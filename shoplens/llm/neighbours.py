@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.exprs import materialize
 
 SHARD_POINTS = 16_384
-QUERY_BLOCK = 2_048
+# Queries that one task streams past an index; the index is copied once for each block of them.
+QUERY_BLOCK = 1 << 18
 
 # Edges per point, width of the beam when building, and how much longer a detour may be before an edge is kept.
 DEGREE = 32
@@ -196,29 +197,36 @@ def _index_shard(most: int):
     return run
 
 
-def _search_shard(count: int, beam: int):
-    def run(queries: pa.Table, index: pa.Table) -> pa.Table:
-        keys, rows, scores = [], [], []
-        if queries.num_rows and index.num_rows:
-            wanted = np.frombuffer(b"".join(queries["vector"].to_pylist()), dtype=np.float64).reshape(queries.num_rows, -1)
-            vectors = np.frombuffer(index["vectors"][0].as_py(), dtype=np.float64).reshape(-1, wanted.shape[1])
-            graph = np.frombuffer(index["graph"][0].as_py(), dtype=np.int32).reshape(-1, DEGREE)
-            ids, own = index["ids"][0].as_py(), queries["query_id"].to_pylist()
-            points = lift(vectors)
-            flat = np.concatenate([wanted, np.zeros((len(wanted), 1))], axis=1).astype(np.float32)
-            for at in range(0, len(wanted), BATCH):
-                found, _ = beam_search(points, graph, np.array([index["start"][0].as_py()]), flat[at : at + BATCH], beam)
-                for i, near in enumerate(found, at):
-                    near = near[near >= 0]
-                    score = vectors[near] @ wanted[i]
-                    best = np.argsort(-score, kind="stable")
-                    for p in best[: count + 1]:
-                        for key in ids[near[p]]:
-                            if key != own[i]:
-                                keys.append(own[i])
-                                rows.append(key)
-                                scores.append(score[p])
-        return pa.table({"query_id": pa.array(keys, pa.int64()), "vec_id": pa.array(rows, pa.int64()), "score": pa.array(scores, pa.float64())})
+def _search_shards(count: int, beam: int):
+    """Search for the queries that follow each index in the stream of rows; one index is in memory at a time."""
+    def run(batches):
+        place = None
+        for batch in batches:
+            places = batch["place"].to_numpy()
+            ends = [*(np.flatnonzero(np.diff(places)) + 1), len(places)] if len(places) else []
+            for at, to in zip([0, *ends], ends):
+                rows = batch.slice(at, to - at)
+                if rows["vectors"][0].is_valid:
+                    place, ids, first = places[at], rows["ids"][0].as_py(), np.array([rows["start"][0].as_py()])
+                    vectors = np.frombuffer(rows["vectors"][0].as_py(), dtype=np.float64).reshape(len(ids), -1)
+                    graph = np.frombuffer(rows["graph"][0].as_py(), dtype=np.int32).reshape(-1, DEGREE)
+                    points, rows = lift(vectors), rows.slice(1)
+                # Queries of a length that no vector has follow no index of their own.
+                if not rows.num_rows or place != places[at]:
+                    continue
+                own, wanted = rows["query_id"].to_pylist(), np.frombuffer(b"".join(rows["vector"].to_pylist()), dtype=np.float64).reshape(rows.num_rows, -1)
+                flat = np.concatenate([wanted, np.zeros((len(wanted), 1))], axis=1).astype(np.float32)
+                for start in range(0, len(wanted), BATCH):
+                    found, _ = beam_search(points, graph, first, flat[start : start + BATCH], beam)
+                    near_ids = []
+                    for i, near in enumerate(found, start):
+                        near = near[near >= 0]
+                        score = vectors[near] @ wanted[i]
+                        best = np.argsort(-score, kind="stable")[: count + 1]
+                        near_ids += [(own[i], key, score[p]) for p in best for key in ids[near[p]] if key != own[i]]
+                    if near_ids:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(c, k) for c, k in zip(zip(*near_ids), (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
     return run
 
@@ -248,13 +256,13 @@ def nearest_neighbours(
     asked = queries.select(key, vector).mapInArrow(_points(1 << 62), "vector binary, ids array<long>").select("vector", F.explode("ids").alias("query_id"))
     asked = materialize(asked.distinct(), "queries")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = asked.select(
-        "query_id", "vector", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("part"), size.alias("size"),
-    )
-    spread = index.select("*", "shard.*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-    near = asked.groupBy("size", "part", "block").cogroup(spread.groupBy("size", "part", "block")).applyInArrow(
-        _search_shard(count, beam), "query_id long, vec_id long, score double"
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = asked.select("query_id", "vector", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), every(shards).alias("part"), size.alias("size"))
+    spread = index.select("vectors", "graph", "start", "ids", "shard.*", every(blocks).alias("block"))
+    # Each index comes right before its queries, as it has no query_id.
+    rows = asked.unionByName(spread, allowMissingColumns=True).withColumn("place", F.xxhash64("size", "part", "block"))
+    near = rows.drop("size", "part", "block").repartition("place").sortWithinPartitions("place", F.asc_nulls_first("query_id")).mapInArrow(
+        _search_shards(count, beam), "query_id long, vec_id long, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

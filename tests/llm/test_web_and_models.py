@@ -10,10 +10,11 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import ROW
-from shoplens.llm.language_model import score_texts
+from shoplens.llm.language_model import fit_words, score_texts, word_gain
 from shoplens.llm.neighbours import nearest_neighbours
 from shoplens.llm.quality_network import score_quality
 from shoplens.llm.url_filter import judge_urls, rule_table, spread_trust
@@ -128,6 +129,7 @@ def test_neighbours_against_all_pairs(spark):
         assert len(found[q]) == 10 and all(abs(s - score[i]) < 1e-9 for i, s in found[q])
         hits += len(set(order) & {i for i, _ in found[q]})
     assert hits >= 0.9 * 750 and set(found) == set(range(0, 1500, 20))
+    assert nearest_neighbours(table.limit(0), table.filter("vec_id % 20 = 0")).isEmpty() and nearest_neighbours(table, table.limit(0)).isEmpty()
 
 
 def test_quality_network_on_held_out_texts(spark):
@@ -157,3 +159,26 @@ def test_language_model_counts_exactly_and_beats_word_counts(spark):
     held = [r for r in scored if 300 <= r["doc_id"] < 400]
     assert sum(r["score"] for r in held) > 0.95 * sum(r["base_score"] for r in held)
     assert score_texts(documents(spark), F.lit(True)).count() == documents(spark).count()
+    # Many small parts count alike and still beat word counts; "a" follows itself in more tokens than a part should hold.
+    same = spark.createDataFrame([*rows, (2000, "a " * 20000)], "doc_id long, text string")
+    parted = score_texts(same, F.col("doc_id") < 300, part_tokens=1 << 11).filter("doc_id between 300 and 399").collect()
+    assert {r["doc_id"]: r["base_score"] for r in parted} == pytest.approx({r["doc_id"]: r["base_score"] for r in held})
+    assert sum(r["score"] for r in parted) > sum(r["base_score"] for r in parted)
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_after_a_history_have_probabilities_that_sum_to_one():
+    rng = np.random.default_rng(3)
+    classes, share = np.repeat([0, 1, 2], [1, 20, 30]), np.empty(51)
+    for k in range(3):
+        share[classes == k] = rng.dirichlet(np.ones((classes == k).sum()))
+    last, word = rng.integers(0, 5, 400).astype(np.uint32), rng.choice(51, 400, p=share / 3)
+    model = fit_words(last, word, classes, share)
+    every = np.arange(51)
+    for before in range(6):
+        chance = share * 10 ** word_gain(model, np.full(51, before, dtype=np.uint32), every, classes, share)
+        assert np.bincount(classes, weights=chance) == pytest.approx(np.ones(3))
+        if before == 5:
+            assert chance == pytest.approx(share)
+    often = np.bincount(word[(last == 0) & (classes[word] == 1)], minlength=51).argmax()
+    assert word_gain(model, np.zeros(1, dtype=np.uint32), np.array([often]), classes, share)[0] > 0
