@@ -48,7 +48,8 @@ PART_TOKENS = 1 << 20
 SLOTS = 1 << 16
 STEP_TOKENS = 1 << 13
 MOST_TASKS = 100_000
-# Names of history words: places of frequent words, this bit and a hash for others, and the start of a text.
+DEALT = ["part", "n_docs", "n_tokens", "first", "docs", "tokens"]
+# Names of history words: ranks of frequent words, this bit and a hash for others, and the start of a text.
 OTHER = np.uint32(1 << 31)
 START = np.uint32((1 << 32) - 2)
 END = 0
@@ -76,22 +77,23 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return words[order], n[order]
 
 
-def _encode(words: np.ndarray, counts: np.ndarray):
-    """Replace a text's words by their places among the frequent words; the others become -1 and are listed apart.
+def _encode(words: np.ndarray, counts: np.ndarray, rank: np.ndarray):
+    """Replace a text's words by their ranks among the frequent words; the others become -1 and are listed apart.
 
     Also gives each text's tokens and the sum of its frequent words' log10 smoothed counts.
     """
     def run(batches):
-        end = int(np.searchsorted(words, END))
-        known = np.append(np.log10(counts + ADDED), 0.0)
+        end = int(rank[np.searchsorted(words, END)])
+        known = np.zeros(len(words) + 1)
+        known[rank] = np.log10(counts + ADDED)
         for batch in batches:
             ids, sizes, others, many = [], [], [], []
             for _, data, bounds in text_slices(batch.column(1)):
                 found = split_words(data, bounds)
                 hashes = found.hash.astype(np.int64)
                 place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-                place[words[place] != hashes] = -1
-                rare = place < 0
+                rare = words[place] != hashes
+                place = np.where(rare, -1, rank[place])
                 ids.append(np.insert(place, found.first[1:], end).astype(np.int32))
                 sizes.append(np.diff(found.first) + 1)
                 others.append(hashes[rare])
@@ -179,6 +181,20 @@ def word_classes(encoded: DataFrame, words: np.ndarray, counts: np.ndarray) -> n
     return classes
 
 
+def _planes(*columns: np.ndarray) -> bytes:
+    """The bytes of some columns, with bytes of equal weight side by side, which packs them better."""
+    return b"".join(x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in columns)
+
+
+def _from_planes(raw: bytes, rows: int, *kinds: type) -> list[np.ndarray]:
+    data, at, out = np.frombuffer(raw, dtype=np.uint8), 0, []
+    for kind in kinds:
+        to = at + rows * np.dtype(kind).itemsize
+        out.append(np.ascontiguousarray(data[at:to].reshape(-1, rows).T).view(kind)[:, 0])
+        at = to
+    return out
+
+
 def _deal_tokens(copies: np.ndarray, parts: int):
     """Send every token, with the two words before it, to the part of the model that its last word belongs to.
 
@@ -202,7 +218,7 @@ def _deal_tokens(copies: np.ndarray, parts: int):
                 place = np.arange(len(ids)) + 2 * text
                 last, before = name[place + 1], (mix(name[place]) & np.uint64(SLOTS - 1)).astype(np.uint16)
 
-                own = texts["id"].to_numpy()
+                own, trained = texts["id"].to_numpy(), texts["trained"].to_numpy(zero_copy_only=False).astype(np.uint8)
                 block = (np.arange(len(ids)) - first[text]) // STEP_TOKENS
                 wide = copies[np.where(last < OTHER, last.astype(np.int64), np.where(last == START, -2, -1))]
                 copy = mix(own[text].astype(np.uint64) * np.uint64(0x1F123BB5) + block.astype(np.uint64)) % wide
@@ -212,12 +228,12 @@ def _deal_tokens(copies: np.ndarray, parts: int):
                 rows = []
                 for tokens in np.split(order, ends):
                     docs, many = np.unique(text[tokens], return_counts=True)
-                    # Bytes of equal weight lie together, which packs them better.
-                    planes = [x[tokens].view(np.uint8).reshape(len(tokens), -1).T.tobytes() for x in (last, ids, before)]
-                    rows.append((int(part[tokens[0]]), own[docs].tobytes(), texts["trained"].to_numpy(zero_copy_only=False)[docs].tobytes(),
-                                 many.astype(np.int32).tobytes(), codec.compress(b"".join(planes), asbytes=True)))
+                    steps = np.diff(own[docs], prepend=0)
+                    rows.append((int(part[tokens[0]]), len(docs), len(tokens), int(own[docs[0]]),
+                                 codec.compress(_planes(steps, many.astype(np.int32), trained[docs]), asbytes=True),
+                                 codec.compress(_planes(last[tokens], ids[tokens], before[tokens]), asbytes=True)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))], ["part", "docs", "trained", "sizes", "tokens"])
+                    [pa.array(c, pa.binary() if i > 3 else pa.int64()) for i, c in enumerate(zip(*rows))], DEALT)
 
     return run
 
@@ -320,19 +336,15 @@ def word_gain(model: WordsAfter, last: np.ndarray, word: np.ndarray, classes: np
 def _fit_part(classes: np.ndarray, share: np.ndarray, inside: np.ndarray, rounds: int):
     """Train a part of the model and score its tokens: per text, the sum of all terms but the words' own counts."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("docs", "ascending"), ("tokens", "ascending")])
-        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), dtype=np.int64)
-        trained = np.frombuffer(b"".join(table["trained"].to_pylist()), dtype=bool)
-        sizes = [np.frombuffer(x, dtype=np.int32) for x in table["sizes"].to_pylist()]
-        codec, parts = pa.Codec("zstd"), []
-        for tokens, many in zip(table["tokens"].to_pylist(), sizes):
-            n = int(many.sum())
-            raw = np.frombuffer(codec.decompress(tokens, 10 * n, asbytes=True), dtype=np.uint8)
-            parts.append([np.ascontiguousarray(raw[a * n : b * n].reshape(b - a, n).T).view(kind)[:, 0]
-                          for a, b, kind in ((0, 4, np.uint32), (4, 8, np.int32), (8, 10, np.uint16))])
+        table = table.sort_by([("first", "ascending"), ("tokens", "ascending")])
+        codec, texts, parts = pa.Codec("zstd"), [], []
+        for _, n_docs, n, _, docs, tokens in zip(*(c.to_pylist() for c in table.select(DEALT).columns)):
+            texts.append(_from_planes(codec.decompress(docs, 13 * n_docs, asbytes=True), n_docs, np.int64, np.int32, np.uint8))
+            texts[-1][0] = np.cumsum(texts[-1][0])
+            parts.append(_from_planes(codec.decompress(tokens, 10 * n, asbytes=True), n, np.uint32, np.int32, np.uint16))
+        docs, sizes, trained = (np.concatenate(x) for x in zip(*texts))
         last, word, before = (np.concatenate(x) for x in zip(*parts))
-        sizes = np.concatenate(sizes)
-        learn = np.repeat(trained, sizes)
+        learn = np.repeat(trained, sizes) > 0
 
         kind, rows = classes[word], _feature_rows(last, before)
         weights = train_classes(rows[learn], kind[learn], rounds)
@@ -371,8 +383,11 @@ def score_texts(
         words, n = np.array([END]), np.array([0])
 
     own = named.schema["own"].dataType.simpleString()
-    encoded = named.mapInArrow(_encode(words, n), f"own {own}, ids binary, others array<long>, n_tokens long, known double")
+    # Numbered by frequency, most words have small numbers, which take less room.
+    order = np.argsort(-n, kind="stable")
+    encoded = named.mapInArrow(_encode(words, n, np.argsort(order)), f"own {own}, ids binary, others array<long>, n_tokens long, known double")
     encoded = materialize(encoded.withColumn("id", F.monotonically_increasing_id()), "encoded-texts")
+    words, n = words[order], n[order]
     classes = word_classes(encoded.filter("own.trained"), words, n)
 
     # Smoothed size of each class; the class of other words has one more place, for all words never seen.
@@ -384,13 +399,13 @@ def score_texts(
     after = np.concatenate([n, n[words == END], [n[words != END].min(initial=tokens)]])
     copies = (1 + after // max(part_tokens // 16, 1)).astype(np.uint64)
     dealt = encoded.select("id", "own.trained", "ids", "others").mapInArrow(
-        _deal_tokens(copies, parts), "part long, docs binary, trained binary, sizes binary, tokens binary"
+        _deal_tokens(copies, parts), "part long, n_docs long, n_tokens long, first long, docs binary, tokens binary"
     )
     # A set number of partitions: merged by size, these small but busy parts would run in a few long tasks.
     model = dealt.repartition(min(-(-parts // 4), MOST_TASKS), "part").groupBy("part").applyInArrow(
         _fit_part(classes, (n + ADDED) / size[classes[:-2]], np.log10(size), rounds), "id long, model double"
     ).groupBy("id").agg(F.sum("model").alias("model"))
-    others = encoded.select("id", F.explode("others").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
+    others = encoded.select("id", F.explode("others").alias("word")).repartition("word").groupBy("id", "word").agg(F.count(F.lit(1)).alias("times"))
     others = others.join(counts, "word", "left").groupBy("id").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("other_known"), F.sum("times").alias("other"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("other_count"),
