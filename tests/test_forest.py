@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shoplens.operators.churn import FEATURES
-from shoplens.operators.forest import fit_forest
+from shoplens.operators.forest import fit_forest, grow
 from tests.test_churn_tuning import customers
 
 
@@ -26,3 +29,13 @@ def test_no_task_or_driver_holds_a_whole_tree(spark):
     assert len({round(s[3], 9) for s in a.values()}) == 1
     right = cut.transform(rows).filter((vector_to_array("probability")[1] >= 0.5).cast("int") == F.col("churn")).count()
     assert cut.transform(rows).count() == 940 and right > 650
+
+
+def test_growing_many_small_nodes_takes_little_memory():
+    rng = np.random.default_rng(0)
+    key = np.sort(rng.integers(0, 1 << (5 * len(FEATURES) + 1), 200_000))
+    tracemalloc.start()
+    cell = grow(0, 1, key, np.ones(len(key)), 42, len(FEATURES), np.ones(2), 30, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(cell["split"]) > 100_000 and peak < 30 << 20
