@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shoplens.operators.churn import FEATURES
+from shoplens.operators import forest as forest_ops
+from shoplens.operators import nearest
 from shoplens.operators.forest import fit_forest, grow
 from tests.test_churn_tuning import customers
 
@@ -39,3 +41,21 @@ def test_growing_many_small_nodes_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(cell["split"]) > 100_000 and peak < 30 << 20
+
+
+def most_tasks(spark, group: str, work) -> int:
+    """The largest number of tasks in a stage of the work."""
+    spark.sparkContext.setJobGroup(group, group)
+    work()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_parts_with_few_bytes_go_to_tasks_of_their_own(spark, monkeypatch):
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(customers(spark, 900).fillna(0.0))
+    monkeypatch.setattr(forest_ops, "PART_ROWS", 40)
+    assert most_tasks(spark, "grow", lambda: fit_forest(rows, len(FEATURES), "churn", trees=2, depth=3)) >= 20
+    monkeypatch.setattr(nearest, "TASK_POINTS", 40, raising=False)
+    points = customers(spark, 900).fillna(0.0).withColumnRenamed("customer_unique_id", "_id")
+    assert most_tasks(spark, "near", lambda: nearest.nearest_neighbours(points, 3, block=20).collect()) >= 20
