@@ -95,7 +95,8 @@ class DailyRevenueUpdater:
             rows = batch.filter(F.col("feed") == feed).select(
                 *[F.col(f"{feed}.{f.name}").alias(f.name) for f in schema.fields]
             )
-            rows.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            # One task writes a bucket or day, or there would be a file for each of them from every task.
+            rows.withColumn("bucket", _bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
                 self._path(feed, f"batch={batch_id}")
             )
             ids = rows.select("order_id")
@@ -110,10 +111,11 @@ class DailyRevenueUpdater:
             picked["shop_orders"], picked["order_items"], picked["order_payments"],
             self.reviews.join(touched.select("order_id"), "order_id", "left_semi"), self.before,
         ).withColumn("batch", F.lit(batch_id).cast("long"))
-        contrib.write.mode("overwrite").partitionBy("period").parquet(self._path("contrib", f"batch={batch_id}"))
-        days = contrib.select("period").distinct()
+        contrib.repartition("period").write.mode("overwrite").partitionBy("period").parquet(self._path("contrib", f"batch={batch_id}"))
         # The folder may hold no row yet: a first batch can lack orders, or have only orders after the cutoff.
-        all_contrib = self.spark.read.schema(contrib.schema).parquet(self._path("contrib")).join(F.broadcast(days), "period", "left_semi")
+        stored_contrib = self.spark.read.schema(contrib.schema).parquet(self._path("contrib"))
+        days = stored_contrib.filter(F.col("batch") == batch_id).select("period").distinct()
+        all_contrib = stored_contrib.join(F.broadcast(days), "period", "left_semi")
         latest = Window.partitionBy("order_id").orderBy(F.col("batch").desc())
         current = all_contrib.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1)
         daily = current.groupBy("period").agg(

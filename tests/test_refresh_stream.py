@@ -90,3 +90,18 @@ def test_the_revenue_stream_starts_with_any_feed(spark, sf0001, tmp_path, first)
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("rows")
     )
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_each_batch_stores_one_file_a_day(spark, sf0001, tmp_path):
+    raw = read_raw_tables(spark, sf0001)
+    sources = {feed: str(tmp_path / feed) for feed in FEEDS}
+    for feed in FEEDS:
+        getattr(raw, feed).coalesce(1).write.parquet(sources[feed])
+    # Small tables would fit one task; large ones don't.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_daily_revenue(spark, sources, raw.order_reviews, str(tmp_path / "daily"), str(tmp_path / "work"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    days = [list(day.glob("*.parquet")) for day in (tmp_path / "work/state/contrib").glob("batch=*/period=*")]
+    assert len(days) > 50 and all(len(files) == 1 for files in days)
