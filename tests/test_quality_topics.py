@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,27 @@ def test_nmf_separates_planted_topics(spark):
     assert sorted(map(sorted, tops.values())) == [["costura", "qualidade", "tecido"], ["entrega", "prazo", "rápida"]]
 
 
+def test_nmf_step_on_packed_documents_equals_dense_matrices():
+    """Documents of a bucket travel as one row, and one step gives what plain matrices give."""
+    rng = np.random.default_rng(1)
+    counts, w, h = rng.integers(0, 3, (7, 5)) * 1.0, rng.random((7, 2)), rng.random((2, 5))
+    counts[:, 0] = 1
+    places = [np.flatnonzero(row) for row in counts]
+    docs = pd.DataFrame({"bucket": "neutral", "idx": places, "val": [row[i] for row, i in zip(counts, places)], "w": list(w)})
+    (packed,) = topics._pack_documents([docs])
+    assert len(packed) == 1
+    (stepped,) = topics._nmf_step(2, {"neutral": h}, 0.0)([packed])
+    w = w * (counts @ h.T) / (w @ h @ h.T)
+    assert np.allclose(stepped["w"][0].reshape(-1, 2), w)
+    assert np.allclose(stepped["sums"][0], np.concatenate([(w.T @ counts).ravel(), (w.T @ w).ravel()]))
+
+
+def test_nmf_leaves_nothing_in_memory(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    topics.topics_nmf(_planted_docs(spark), k=2, words=3, max_iter=12)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_both_methods_find_planted_topics(spark):
     """Made-up documents of three subjects with words in common; each found topic is matched with its best subject."""
     rng = random.Random(4)
