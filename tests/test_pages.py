@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from shoplens.operators import reviews
 from shoplens.plans import jobs, pages
 
 
@@ -44,6 +45,16 @@ def test_behavior_page_carries_the_values_of_its_parts(spark, sf0001, tmp_path):
         assert spark.read.parquet(str(tmp_path / "words" / name)).columns
 
 
+def test_review_texts_are_cleaned_once_for_all_word_tables(spark, sf0001, monkeypatch):
+    fact = pages.materialise(jobs.load_fact(spark, sf0001))
+    expected = [sorted(map(tuple, find(fact).collect())) for find in (reviews.top_review_words, reviews.review_term_weights)]
+    calls, clean = [], reviews.review_tokens
+    monkeypatch.setattr(reviews, "review_tokens", lambda *a, **k: calls.append(a) or clean(*a, **k))
+    tables = pages.review_word_tables(fact)
+    assert [sorted(map(tuple, tables[name].collect())) for name in ("top_words", "term_weights")] == expected
+    assert len(calls) == 1
+
+
 def test_refresh_stores_every_page_result_of_the_period(spark, sf0001, tmp_path):
     folders = {"store_dir": str(tmp_path / "fact"), "output_dir": str(tmp_path / "out")}
     first = {(r["page"], r["result"]): r["rows"] for r in jobs.dashboard_refresh(spark, sf0001, "90", **folders).collect()}
