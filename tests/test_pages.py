@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shoplens.operators import reviews
+from shoplens.operators import reviews, topics
 from shoplens.plans import jobs, pages
 
 
@@ -55,6 +55,18 @@ def test_review_texts_are_cleaned_once_for_all_word_tables(spark, sf0001, monkey
     assert len(calls) == 1
 
 
+def test_review_analysis_cleans_texts_once(spark, sf0001, monkeypatch):
+    none = spark.createDataFrame([], topics.TOPIC_SCHEMA)
+    monkeypatch.setattr(topics, "topics_lda", lambda tokens: none)
+    monkeypatch.setattr(topics, "topics_nmf", lambda tokens: none)
+    calls, clean = [], reviews.review_tokens
+    monkeypatch.setattr(reviews, "review_tokens", lambda *a, **k: calls.append(a) or clean(*a, **k))
+    page = pages.review_analysis(jobs.load_fact(spark, sf0001))
+    got = {r["item"]: r["text"] for r in page.filter("section = 'top_words' AND metric = 'token'").collect()}
+    assert got == {f"{r['bucket']}|{r['rank']}": r["token"] for r in jobs.top_review_words(spark, sf0001).collect()}
+    assert len(calls) == 2  # one of them by the query compared with
+
+
 def test_refresh_stores_every_page_result_of_the_period(spark, sf0001, tmp_path):
     folders = {"store_dir": str(tmp_path / "fact"), "output_dir": str(tmp_path / "out")}
     first = {(r["page"], r["result"]): r["rows"] for r in jobs.dashboard_refresh(spark, sf0001, "90", **folders).collect()}
